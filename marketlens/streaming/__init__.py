@@ -1,0 +1,9 @@
+"""Structured Streaming: landing-folder events that trigger full refreshes."""
+
+from .arrival import (
+    arrival_triggers, handled_events, is_trigger, landing_stream, refresh_on_arrival,
+    start_refresh_on_arrival, trigger_events,
+)
+
+__all__ = ["arrival_triggers", "handled_events", "is_trigger", "landing_stream", "refresh_on_arrival",
+           "start_refresh_on_arrival", "trigger_events"]
