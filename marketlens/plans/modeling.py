@@ -51,11 +51,26 @@ def prepare(spark: SparkSession, folder: str, seed: int = 42) -> ModelData:
     shared_dir(spark)
     raw = raw_model_rows(spark, folder).checkpoint(eager=True)
     encoding = ml.fit_encoding(raw)
-    split_raw = ml.seeded_split(raw, 0.2, seed).checkpoint(eager=True)
+    split = ml.seeded_split(raw, 0.2, seed)
+    split_raw = split.repartition(training_partitions(spark, raw)).checkpoint(eager=True)
     scaling = ml.fit_scaling(ml.apply_encoding(split_raw.where(~F.col("is_test")), encoding))
     return ModelData(split_raw, encoding, scaling)
 
 
+ROWS_PER_TRAINING_PARTITION = 250_000
+
+
+def training_partitions(spark: SparkSession, rows: DataFrame) -> int:
+    """Partitions for the training rows: every core busy, none larger than a few hundred thousand rows.
+
+    Each forest pass aggregates split statistics over every partition, so a
+    small frame that adaptive execution coalesced into one partition would
+    otherwise train on a single core.
+    """
+    n = rows.count()
+    return max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_TRAINING_PARTITION))
+
+
 def model_frame(spark: SparkSession, folder: str) -> DataFrame:
     """The 18 model columns and churn per notebook master row, medians filled and text coded."""
     raw = raw_model_rows(spark, folder)
