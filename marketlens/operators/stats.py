@@ -63,7 +63,7 @@ def _key_struct(cols: Sequence[str]) -> Column:
 def values_at_ranks(df: DataFrame, order_cols: Sequence[str],
                     ranks: Sequence[int] | Callable[[int], Sequence[int]], *,
                     collect_limit: int = COLLECT_LIMIT, sample_rows: int = SAMPLE_ROWS,
-                    seed: int = 17) -> tuple[int, dict[int, tuple]]:
+                    seed: int = 17, max_rounds: int = 200) -> tuple[int, dict[int, tuple]]:
     """Keys at 1-based ``ranks`` of ``df`` sorted ascending by ``order_cols``.
 
     Returns ``(n, {rank: key tuple})``.  ``ranks`` may be a function of the
@@ -83,22 +83,21 @@ def values_at_ranks(df: DataFrame, order_cols: Sequence[str],
     if not wanted:
         return n, answers
     regions = [_Region(None, None, 0, n, distinct, list(wanted))]
-    round_no = 0
-    while regions:
+    for round_no in range(max_rounds):
         done = [r for r in regions if r.lo is not None and r.lo == r.hi]
         for region in done:
             for rank in region.ranks:
                 answers[rank] = region.lo
         regions = [r for r in regions if not (r.lo is not None and r.lo == r.hi)]
-        small = [r for r in regions if r.distinct <= collect_limit // 2 or r.size <= collect_limit]
-        large = [r for r in regions if r not in small]
+        bound = max(collect_limit, sample_rows)
+        small = [r for r in regions if r.distinct <= collect_limit // 2 or r.size <= bound]
+        large = [r for r in regions if not (r.distinct <= collect_limit // 2 or r.size <= bound)]
         if small:
             _gather(keyed, cols, small, answers)
         if not large:
-            break
+            return n, answers
         regions = _narrow(keyed, cols, large, sample_rows, seed + round_no)
-        round_no += 1
-    return n, answers
+    raise RuntimeError(f"selection did not converge in {max_rounds} rounds")
 
 
 def _gather(keyed: DataFrame, cols: list[str], regions: list[_Region], answers: dict) -> None:
@@ -128,64 +127,62 @@ def _gather(keyed: DataFrame, cols: list[str], regions: list[_Region], answers:
 
 
 def _narrow(keyed: DataFrame, cols: list[str], regions: list[_Region], sample_rows: int, seed: int) -> list[_Region]:
-    # One sampling job over all brackets: each keeps about ``sample_rows`` rows.
-    tag = None
+    # One sampling job over all brackets (which may overlap): each keeps about
+    # ``sample_rows`` rows, drawn independently per bracket.
+    tags = []
     for i, region in enumerate(regions):
         frac = min(1.0, sample_rows / max(region.size, 1))
-        cond = _inside(cols, region.lo, region.hi) & (F.rand(seed) < F.lit(frac))
-        tag = F.when(cond, F.lit(i)) if tag is None else tag.when(cond, F.lit(i))
-    sampled = keyed.withColumn("_region", tag).where(F.col("_region").isNotNull()).collect()
+        cond = _inside(cols, region.lo, region.hi) & (F.rand(seed + 7919 * i) < F.lit(frac))
+        tags.append(F.when(cond, F.lit(i)))
+    sampled = (keyed.withColumn("_region", F.explode(F.array(*tags)))
+               .where(F.col("_region").isNotNull()).collect())
     per_region: dict[int, list[tuple]] = {i: [] for i in range(len(regions))}
     for row in sampled:
         per_region[row["_region"]].append(tuple(row[c] for c in cols))
 
-    proposals = []
+    # One proposed bracket per rank; ranks with the same bracket share it.
+    children: dict[tuple, tuple[_Region, tuple | None, tuple | None, list[int]]] = {}
     for i, region in enumerate(regions):
         sample = sorted(per_region[i])
         m = len(sample)
         for rank in region.ranks:
-            if m == 0:
-                proposals.append((region, rank, region.lo, region.hi))
-                continue
-            local = rank - region.below
-            pos = local * m / region.size
-            delta = region.widen * (3.0 * math.sqrt(m) + 2.0)
-            i_lo = math.floor(pos - delta) - 1
-            i_hi = math.ceil(pos + delta) - 1
-            lo = sample[i_lo] if i_lo >= 0 else region.lo
-            hi = sample[i_hi] if i_hi < m else region.hi
-            proposals.append((region, rank, lo, hi))
-
-    # Merge overlapping proposals of the same parent into disjoint brackets.
-    children: list[tuple[_Region, tuple | None, tuple | None, list[int]]] = []
-    for region in regions:
-        mine = sorted((p for p in proposals if p[0] is region),
-                      key=lambda p: (p[2] is not None, p[2] or ()))
-        for _, rank, lo, hi in mine:
-            if children and children[-1][0] is region and _overlaps(children[-1][2], lo):
-                parent, c_lo, c_hi, c_ranks = children[-1]
-                children[-1] = (parent, c_lo, _max_hi(c_hi, hi), c_ranks + [rank])
+            lo, hi = region.lo, region.hi
+            if m:
+                pos = (rank - region.below) * m / region.size
+                delta = region.widen * (3.0 * math.sqrt(m) + 2.0)
+                i_lo = math.floor(pos - delta) - 1
+                i_hi = math.ceil(pos + delta) - 1
+                if i_lo >= 0:
+                    lo = sample[min(i_lo, m - 1)]
+                if i_hi < m:
+                    hi = sample[max(i_hi, 0)]
+            key = (i, lo, hi)
+            if key in children:
+                children[key][3].append(rank)
             else:
-                children.append((region, lo, hi, [rank]))
+                children[key] = (region, lo, hi, [rank])
+    entries = list(children.values())
 
     # One counting job: rows below each bracket, inside it, and its distinct keys.
     aggs = []
-    key = _key_struct(cols)
-    for j, (_, lo, hi, _) in enumerate(children):
+    key_struct = _key_struct(cols)
+    for j, (_, lo, hi, _) in enumerate(entries):
         below = lexicographic_less(cols, lo, strict=True) if lo is not None else F.lit(False)
         inside = _inside(cols, lo, hi)
         aggs += [F.count_if(below).alias(f"b{j}"), F.count_if(inside).alias(f"s{j}"),
-                 F.approx_count_distinct(F.when(inside, key)).alias(f"d{j}")]
+                 F.approx_count_distinct(F.when(inside, key_struct)).alias(f"d{j}")]
     counts = keyed.agg(*aggs).first()
 
     result = []
     retry: dict[int, _Region] = {}
-    for j, (parent, lo, hi, ranks) in enumerate(children):
+    for j, (parent, lo, hi, ranks) in enumerate(entries):
         below, size, distinct = int(counts[f"b{j}"]), int(counts[f"s{j}"]), int(counts[f"d{j}"])
         ok = [r for r in ranks if below < r <= below + size]
         bad = [r for r in ranks if r not in ok]
         if ok:
-            result.append(_Region(lo, hi, below, size, max(distinct, 1), ok))
+            # A bracket that did not shrink is retried with a narrower margin.
+            widen = parent.widen / 2 if size >= parent.size else 1.0
+            result.append(_Region(lo, hi, below, size, max(distinct, 1), ok, widen))
         if bad:
             again = retry.setdefault(id(parent), _Region(parent.lo, parent.hi, parent.below, parent.size,
                                                          parent.distinct, [], parent.widen * 2))
@@ -193,18 +190,6 @@ def _narrow(keyed: DataFrame, cols: list[str], regions: list[_Region], sample_ro
     return result + list(retry.values())
 
 
-def _overlaps(prev_hi, next_lo) -> bool:
-    if prev_hi is None or next_lo is None:
-        return True
-    return next_lo <= prev_hi
-
-
-def _max_hi(a, b):
-    if a is None or b is None:
-        return None
-    return max(a, b)
-
-
 def _as_fraction(p) -> Fraction:
     if isinstance(p, Fraction):
         return p
