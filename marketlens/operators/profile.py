@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .stats import values_at_ranks
+from .stats import _Region, select_in_regions
 
 
 def _unpivot(one_row: DataFrame, entries: list) -> DataFrame:
@@ -104,26 +105,45 @@ def describe_numeric(tables: dict[str, DataFrame], probs: Sequence = (Fraction(1
     """
     spark = next(iter(tables.values())).sparkSession
     columns = [(t, c) for t, df in tables.items() for c in numeric_columns(df)]
-    parts = [tables[t].select(F.lit(i).alias("cid"), F.col(c).cast("double").alias("v"))
-             for i, (t, c) in enumerate(columns)]
+    parts = []
+    for t, df in tables.items():
+        entries = [F.struct(F.lit(i).alias("cid"), F.col(c).cast("double").alias("v"))
+                   for i, (tt, c) in enumerate(columns) if tt == t]
+        if entries:
+            parts.append(df.select(F.explode(F.array(*entries)).alias("e")).select("e.cid", "e.v"))
     long = reduce(DataFrame.unionByName, parts).where(F.col("v").isNotNull())
+    # Every selection round scans the values again: keep them for the job.
+    long = long.persist(StorageLevel.MEMORY_AND_DISK)
     moments = long.groupBy("cid").agg(
         F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.max("v").alias("max"))
-    counts = {row["cid"]: int(row["count"]) for row in moments.select("cid", "count").collect()}
+        F.min("v").alias("min"), F.max("v").alias("max"), F.approx_count_distinct("v").alias("distinct"))
+    stats_rows = {row["cid"]: row for row in moments.collect()}
+    counts = {cid: int(row["count"]) for cid, row in stats_rows.items()}
+    moments = spark.createDataFrame(
+        [(cid, r["count"], r["mean"], r["std"], r["min"], r["max"]) for cid, r in stats_rows.items()],
+        "cid int, count bigint, mean double, std double, min double, max double")
+    # One bracket per column, bounded by its own minimum and maximum.
     offsets, running = {}, 0
+    regions = []
     for cid in range(len(columns)):
         offsets[cid] = running
-        running += counts.get(cid, 0)
-    ranks = []
-    for cid, n in counts.items():
-        for p in probs:
-            pos = p * (n - 1)
-            lo = int(pos)
-            ranks.append(offsets[cid] + lo + 1)
-            if pos != lo:
-                ranks.append(offsets[cid] + lo + 2)
-    _, at = values_at_ranks(long, ["cid", "v"], ranks)
+        n = counts.get(cid, 0)
+        if n:
+            row = stats_rows[cid]
+            ranks = set()
+            for p in probs:
+                pos = p * (n - 1)
+                lo = int(pos)
+                ranks.add(running + lo + 1)
+                if pos != lo:
+                    ranks.add(running + lo + 2)
+            regions.append(_Region((cid, row["min"]), (cid, row["max"]), running, n,
+                                   max(1, int(row["distinct"])), sorted(ranks)))
+        running += n
+    try:
+        at = select_in_regions(long.select("cid", "v"), ["cid", "v"], regions)
+    finally:
+        long.unpersist()
     rows = []
     for cid, (t, c) in enumerate(columns):
         n = counts.get(cid, 0)

@@ -63,40 +63,69 @@ def _key_struct(cols: Sequence[str]) -> Column:
 def values_at_ranks(df: DataFrame, order_cols: Sequence[str],
                     ranks: Sequence[int] | Callable[[int], Sequence[int]], *,
                     collect_limit: int = COLLECT_LIMIT, sample_rows: int = SAMPLE_ROWS,
-                    seed: int = 17, max_rounds: int = 200) -> tuple[int, dict[int, tuple]]:
+                    seed: int = 17, max_rounds: int = 200,
+                    known: tuple[int, int] | None = None) -> tuple[int, dict[int, tuple]]:
     """Keys at 1-based ``ranks`` of ``df`` sorted ascending by ``order_cols``.
 
     Returns ``(n, {rank: key tuple})``.  ``ranks`` may be a function of the
     row count ``n``.  Order columns must hold no nulls; the caller filters
     them.  Ties are ordinary: a key repeated ``c`` times fills ``c`` ranks.
+    ``known`` passes an already counted ``(rows, distinct keys estimate)``.
     """
     cols = list(order_cols)
     keyed = df.select(*cols)
-    first = keyed.agg(F.count(F.lit(1)).alias("n"),
-                      F.approx_count_distinct(_key_struct(cols)).alias("d")).first()
-    n, distinct = int(first["n"]), int(first["d"])
+    if known is None:
+        first = keyed.agg(F.count(F.lit(1)).alias("n"),
+                          F.approx_count_distinct(_key_struct(cols)).alias("d")).first()
+        n, distinct = int(first["n"]), int(first["d"])
+    else:
+        n, distinct = known
     wanted = sorted(set(ranks(n) if callable(ranks) else ranks))
     for r in wanted:
         if r < 1 or r > n:
             raise ValueError(f"rank {r} outside 1..{n}")
-    answers: dict[int, tuple] = {}
     if not wanted:
-        return n, answers
-    regions = [_Region(None, None, 0, n, distinct, list(wanted))]
+        return n, {}
+    answers = select_in_regions(keyed, cols, [_Region(None, None, 0, n, distinct, list(wanted))],
+                                collect_limit=collect_limit, sample_rows=sample_rows, seed=seed,
+                                max_rounds=max_rounds)
+    return n, answers
+
+
+MAX_BRACKETS_PER_JOB = 16
+
+
+def select_in_regions(keyed: DataFrame, cols: list[str], regions: list[_Region], *,
+                      collect_limit: int = COLLECT_LIMIT, sample_rows: int = SAMPLE_ROWS,
+                      seed: int = 17, max_rounds: int = 200) -> dict[int, tuple]:
+    """Resolve the ranks of brackets whose bounds, rows below and sizes are known."""
+    answers: dict[int, tuple] = {}
+    bound = max(collect_limit, sample_rows)
     for round_no in range(max_rounds):
         done = [r for r in regions if r.lo is not None and r.lo == r.hi]
         for region in done:
             for rank in region.ranks:
                 answers[rank] = region.lo
         regions = [r for r in regions if not (r.lo is not None and r.lo == r.hi)]
-        bound = max(collect_limit, sample_rows)
-        small = [r for r in regions if r.distinct <= collect_limit // 2 or r.size <= bound]
+        small = sorted((r for r in regions if r.distinct <= collect_limit // 2 or r.size <= bound),
+                       key=lambda r: r.distinct)
         large = [r for r in regions if not (r.distinct <= collect_limit // 2 or r.size <= bound)]
-        if small:
-            _gather(keyed, cols, small, answers)
+        # Gather small brackets in batches whose keys stay within the collect bound.
+        batch, held = [], 0
+        for region in small:
+            if batch and (held + region.distinct > collect_limit or len(batch) == MAX_BRACKETS_PER_JOB):
+                _gather(keyed, cols, batch, answers)
+                batch, held = [], 0
+            batch.append(region)
+            held += region.distinct
+        if batch:
+            _gather(keyed, cols, batch, answers)
         if not large:
-            return n, answers
-        regions = _narrow(keyed, cols, large, sample_rows, seed + round_no)
+            return answers
+        narrowed = []
+        for i in range(0, len(large), MAX_BRACKETS_PER_JOB // 2):
+            narrowed += _narrow(keyed, cols, large[i:i + MAX_BRACKETS_PER_JOB // 2], sample_rows, seed + round_no)
+        regions = narrowed
     raise RuntimeError(f"selection did not converge in {max_rounds} rounds")
 
 
