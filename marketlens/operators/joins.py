@@ -134,3 +134,16 @@ __all__ = [
     "translate_categories", "translate_categories_for_lines", "orders_with_lines", "lines_with_products",
     "customer_orders", "build_master", "attach_person_key", "attach_churn_label", "CATEGORY_NAMES",
 ]
+
+
+def align_on_key(frames: list[DataFrame], key: str) -> DataFrame:
+    """Place keyed results side by side: a full outer join of all frames on ``key``.
+
+    A key missing from a frame gets nulls in that frame's columns.  When the
+    frames come from the same rows, one aggregate with several measures is
+    cheaper than aligning separate results.
+    """
+    out = frames[0]
+    for other in frames[1:]:
+        out = out.join(other, key, "full")
+    return out

@@ -260,7 +260,7 @@ def _memory_bytes(text: str) -> int:
 
 
 def tree_memory_mb(spark) -> int:
-    """Split-statistics memory per training task: a quarter of a task's share of the heap.
+    """Split-statistics memory per training task: an eighth of a task's share of the heap.
 
     MLlib allocates this much in every concurrently running task, so a fixed
     large value overruns small executors while a small one multiplies the
@@ -274,12 +274,29 @@ def tree_memory_mb(spark) -> int:
     else:
         heap = _memory_bytes(conf.get("spark.executor.memory", "1g"))
         tasks = max(1, int(conf.get("spark.executor.cores", "1")) // max(1, int(conf.get("spark.task.cpus", "1"))))
-    return int(min(1024, max(16, heap / tasks / 4 / 2**20)))
+    return int(min(1024, max(16, heap / tasks / 8 / 2**20)))
 
 
-def forest_estimator(spec: ForestSpec, seed: int = 42, memory_mb: int = 256):
+NODE_BYTES = 600             # driver heap held by one tree node while a forest is built
+FOREST_HEAP_SHARE = 0.25     # share of the driver heap one forest may hold
+
+
+def leaf_size_for_heap(spark, spec: ForestSpec, rows: int) -> int:
+    """Smallest leaf size that keeps the fitted forest within its share of the driver heap.
+
+    MLlib builds every tree node on the driver.  A tree whose leaves hold at
+    least ``k`` rows has at most ``2·rows/k`` nodes, so the leaf size grows
+    with the training rows instead of the forest outgrowing the heap; trees
+    still reach the configured depth wherever the data allows.
+    """
+    heap = int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory())
+    nodes_per_tree = max(64, int(heap * FOREST_HEAP_SHARE / NODE_BYTES / spec.num_trees))
+    return max(spec.min_instances, -(-2 * rows // nodes_per_tree))
+
+
+def forest_estimator(spec: ForestSpec, seed: int = 42, memory_mb: int = 256, min_instances: int | None = None):
     common = dict(featuresCol="features", labelCol="_label", numTrees=spec.num_trees, maxDepth=spec.max_depth,
-                  minInstancesPerNode=spec.min_instances, featureSubsetStrategy=spec.subset, seed=seed,
+                  minInstancesPerNode=min_instances or spec.min_instances, featureSubsetStrategy=spec.subset, seed=seed,
                   maxBins=spec.max_bins, cacheNodeIds=True, maxMemoryInMB=memory_mb)
     if spec.kind == "classifier":
         est = RandomForestClassifier(predictionCol="prediction", probabilityCol="probability",
@@ -299,7 +316,9 @@ def train_forest(spec: ForestSpec, train: DataFrame, enc: Encoding, scaling: Sca
     if spec.weighted and weights is not None:
         rows = rows.join(weights.select(F.col(spec.target), F.col("weight").alias("_weight")), spec.target, "left")
     features = assembler.transform(prep.transform(rows)).withColumn("_label", F.col(spec.target).cast("double"))
-    model = forest_estimator(spec, seed, tree_memory_mb(train.sparkSession)).fit(features)
+    spark = train.sparkSession
+    leaf = leaf_size_for_heap(spark, spec, rows.count())
+    model = forest_estimator(spec, seed, tree_memory_mb(spark), leaf).fit(features)
     return PipelineModel(stages=[prep, assembler, model])
 
 

@@ -440,3 +440,37 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         if a != b:
             entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), value.alias("corr")))
     return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", "e.corr")
+
+
+def rank_first(df: DataFrame, order_cols: Sequence[str], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Add a unique ascending rank 1..n in ``order_cols`` order (ties keep no particular order,
+    so pass a unique tie-break column last).
+
+    Rows are range-partitioned on the order columns and sorted inside each
+    partition; the ranged rows are checkpointed so that partition contents
+    stay fixed, then each row's rank is its position in its partition plus
+    the rows of all earlier partitions.  Only one count per partition
+    reaches the driver, never a single-task window over all rows.
+    """
+    spark = df.sparkSession
+    parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = [F.col(c).asc_nulls_first() for c in order_cols]
+    ranged = (df.repartitionByRange(parts, *ordered).sortWithinPartitions(*ordered)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first")).collect()
+    offsets, firsts, running = {}, {}, 0
+    for row in sorted(sizes, key=lambda r: r["_part"]):
+        offsets[row["_part"]] = running
+        firsts[row["_part"]] = row["first"]
+        running += int(row["n"])
+    if not offsets:
+        return df.withColumn(name, F.lit(None).cast("bigint"))
+    start = F.create_map(*[x for p in offsets for x in (F.lit(p), F.lit(offsets[p] - firsts[p] + 1))])
+    return ranked_select(ranged, start, name)
+
+
+def ranked_select(ranged: DataFrame, start: Column, name: str) -> DataFrame:
+    rank = (F.col("_pos") + F.element_at(start, F.col("_part"))).cast("bigint")
+    return ranged.withColumn(name, rank).drop("_part", "_pos")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 from dataclasses import dataclass
 from functools import reduce
@@ -127,7 +128,10 @@ def _train_and_score(name: str):
 
     def job(spark: SparkSession, folder: str) -> DataFrame:
         data = prepare(spark, folder)
-        return evaluate(spark, spec, fit(spec, data), data)
+        model = fit(spec, data)
+        metrics = evaluate(spark, spec, model, data)
+        release(model)
+        return metrics
 
     job.__name__ = name
     job.__doc__ = (f"Train the {spec.num_trees}-tree forest of {spec.target} "
@@ -146,8 +150,18 @@ train_demand_tuned = _train_and_score("train_demand_tuned")
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Impurity importances of the three baseline forests, ranked per model."""
     data = prepare(spark, folder)
-    parts = [ml.feature_importance(spark, name, fit(ml.FORESTS[name], data), ml.INPUTS) for name in ml.BASELINES]
-    return reduce(DataFrame.unionByName, parts)
+    rows = []
+    for name in ml.BASELINES:
+        model = fit(ml.FORESTS[name], data)
+        rows += [tuple(r) for r in ml.feature_importance(spark, name, model, ml.INPUTS).collect()]
+        release(model)
+    return spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
+
+
+def release(model) -> None:
+    """Drop a fitted model so its trees leave the driver heap before the next one is built."""
+    del model
+    gc.collect()
 
 
 def _slug(folder: str) -> str:
@@ -171,6 +185,7 @@ def train_and_save_models(spark: SparkSession, folder: str, out_dir: str | None
             importances.append(ml.feature_importance(spark, name, model, ml.INPUTS))
         if name in ml.TUNED:
             model.write().save(f"{out_dir}/{name}")
+        release(model)
     reduce(DataFrame.unionByName, importances).write.parquet(f"{out_dir}/feature_importance")
     reduce(DataFrame.unionByName, metrics).coalesce(1).write.parquet(f"{out_dir}/metrics")
     return spark.read.parquet(f"{out_dir}/metrics")

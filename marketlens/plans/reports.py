@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import year_month
+from ..functions.columns import elapsed_days, year_month
 from ..operators import aggregates as agg
 from ..operators import joins
 from ..operators.stats import correlation_matrix
@@ -217,3 +217,43 @@ def approx_monthly_active_buyers(spark: SparkSession, folder: str, rsd: float =
     orders = prepared.approved_orders(src["shop_orders"]).join(src["buyers"], "customer_id", "inner")
     return (orders.groupBy(year_month("order_purchase_timestamp").alias("year_month"))
             .agg(F.approx_count_distinct("customer_unique_id", rsd).alias("persons")))
+
+
+def late_delivery_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer state: delivered orders, those delivered after their estimate, the late
+    share in percent and the mean whole days late of the late ones.
+
+    Orders are the refresh job's clean orders matched to their buyer; a record
+    counts as delivered when it has a customer delivery time.
+    """
+    src = prepared.load(spark, folder, "shop_orders", "buyers")
+    orders = prepared.clean_orders(src["shop_orders"]).join(src["buyers"], "customer_id", "inner")
+    delivered = orders.where(F.col("order_delivered_customer_date").isNotNull() & F.col("customer_state").isNotNull())
+    late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
+    days_late = elapsed_days("order_estimated_delivery_date", "order_delivered_customer_date")
+    by_state = delivered.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(late).alias("late_orders"),
+        F.avg(F.when(late, days_late.cast("double"))).alias("avg_days_late"))
+    return by_state.select(
+        "customer_state", "delivered_orders", "late_orders",
+        F.try_divide(F.col("late_orders").cast("double") * 100.0, F.col("delivered_orders").cast("double")).alias("late_pct"),
+        "avg_days_late")
+
+
+def seller_revenue_concentration(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` sellers with the most revenue over clean lines, with their lines, share of all
+    revenue and the cumulative share down the ranking.
+
+    Seller totals aggregate map-side, so the seller that carries a large share
+    of all lines costs one partial row per partition; only the top ``k``
+    reach the ranking window.
+    """
+    lines = prepared.clean_order_lines(prepared.load(spark, folder, "order_lines")["order_lines"])
+    per_seller = lines.groupBy("seller_id").agg(agg._revenue(), F.count(F.lit(1)).alias("lines"))
+    total = lines.agg(F.sum("price")).first()[0]
+    top = agg.top_k(per_seller, "seller_id", "revenue", k).join(per_seller.select("seller_id", "lines"), "seller_id")
+    share = F.try_divide(F.col("revenue").cast("double") * 100.0, F.lit(float(total or 0)))
+    cumulative = F.sum(share).over(Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (top.select("rank", "seller_id", "revenue", "lines", share.alias("share_pct"))
+            .withColumn("cumulative_share_pct", cumulative).orderBy("rank"))

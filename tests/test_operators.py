@@ -86,3 +86,10 @@ def test_top_key_tie_goes_to_smallest(spark):
 def test_dedupe_treats_nulls_as_equal(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, "x")], "a int, b string")
     assert clean.drop_duplicate_rows(df).count() == 2
+
+
+def test_align_on_key_keeps_missing_keys(spark):
+    a = spark.createDataFrame([("x", 1), ("y", 2)], "k string, a int")
+    b = spark.createDataFrame([("y", 20), ("z", 30)], "k string, b int")
+    got = sorted(tuple(r) for r in joins.align_on_key([a, b], "k").collect())
+    assert got == [("x", 1, None), ("y", 2, 20), ("z", None, 30)]

@@ -121,3 +121,13 @@ def test_correlation_constant_and_diagonal(spark):
     assert got[("a", "a")] == 1.0 and got[("c", "c")] is None and got[("a", "c")] is None
     assert got[("a", "b")] == pytest.approx(np.corrcoef([1, 2, 3], [2, 4.1, 6.3])[0, 1])
     assert got[("a", "b")] == got[("b", "a")]
+
+
+def test_rank_first_numbers_rows_in_order(spark):
+    rng = random.Random(8)
+    rows = [(rng.randint(1, 5), f"id{i:04d}") for i in range(700)]
+    df = spark.createDataFrame(rows, "f bigint, k string")
+    ranked = stats.rank_first(df, ["f", "k"], partitions=6).collect()
+    got = {r.k: r["rank"] for r in ranked}
+    want = {k: i + 1 for i, (_, k) in enumerate(sorted(rows))}
+    assert got == want
