@@ -1,0 +1 @@
+"""Reusable DataFrame operators: cleaning, joins, exact statistics, profiling, aggregates, RFM and MLlib."""

@@ -9,7 +9,6 @@ one-row statistics they need (price fences, medians) are computed eagerly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import clean, joins
 from ..operators.stats import fill_median, iqr_filter
@@ -111,6 +110,3 @@ def customer_order_lines(src: dict[str, DataFrame]) -> DataFrame:
 def approved_lines(src: dict[str, DataFrame]) -> DataFrame:
     """Approved orders (repeats kept) ⋈ fenced lines, for monthly revenue."""
     return joins.orders_with_lines(approved_orders(src["shop_orders"]), fenced_lines(src["order_lines"]))
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"annotations", "F"}]
