@@ -259,7 +259,7 @@ def _memory_bytes(text: str) -> int:
     return int(float(text[:-1]) * units[text[-1]]) if text and text[-1] in units else int(text) * 2**20
 
 
-def tree_memory_mb(spark) -> int:
+def tree_memory_mb(spark, partitions: int | None = None) -> int:
     """Split-statistics memory per training task: an eighth of a task's share of the heap.
 
     MLlib allocates this much in every concurrently running task, so a fixed
@@ -270,7 +270,7 @@ def tree_memory_mb(spark) -> int:
     conf = sc.getConf()
     if sc.master.startswith("local"):
         heap = int(sc._jvm.java.lang.Runtime.getRuntime().maxMemory())
-        tasks = sc.defaultParallelism
+        tasks = min(sc.defaultParallelism, partitions or sc.defaultParallelism)
     else:
         heap = _memory_bytes(conf.get("spark.executor.memory", "1g"))
         tasks = max(1, int(conf.get("spark.executor.cores", "1")) // max(1, int(conf.get("spark.task.cpus", "1"))))
@@ -318,7 +318,7 @@ def train_forest(spec: ForestSpec, train: DataFrame, enc: Encoding, scaling: Sca
     features = assembler.transform(prep.transform(rows)).withColumn("_label", F.col(spec.target).cast("double"))
     spark = train.sparkSession
     leaf = leaf_size_for_heap(spark, spec, rows.count())
-    model = forest_estimator(spec, seed, tree_memory_mb(spark), leaf).fit(features)
+    model = forest_estimator(spec, seed, tree_memory_mb(spark, rows.rdd.getNumPartitions()), leaf).fit(features)
     return PipelineModel(stages=[prep, assembler, model])
 
 

@@ -74,17 +74,22 @@ def score_persons(metrics: DataFrame, person: str = PERSON, cut_lineage: bool =
     joins behind it.
     """
     base = metrics.checkpoint(eager=True) if cut_lineage else metrics
-    latest = base.agg(F.max("last_purchase")).first()[0]
+    # One aggregate sizes all three selections below and finds the latest purchase.
+    sizes = base.agg(F.count(F.lit(1)).alias("n"), F.count("last_purchase").alias("dated"),
+                     F.count("monetary").alias("spent"), F.max("last_purchase").alias("latest"),
+                     F.approx_count_distinct(F.to_date("last_purchase")).alias("days"),
+                     F.approx_count_distinct("monetary").alias("amounts")).first()
+    n, latest = int(sizes["n"]), sizes["latest"]
     if latest is None:
         recency = F.lit(None).cast("bigint")
     else:
         recency = elapsed_days("last_purchase", ts_ntz_literal(latest))
     with_recency = base.select(person, recency.alias("recency"), "frequency", "monetary")
-    n = 0 if latest is None else 1
-    if n:
-        rec_edges = quantile_edges(with_recency, "recency")
-        mon_edges = quantile_edges(with_recency, "monetary")
-        freq_score = rank_quantile_score(with_recency, ["frequency", person])
+    if latest is not None:
+        # Distinct estimates only steer how each selection gathers; results stay exact.
+        rec_edges = quantile_edges(with_recency, "recency", known=(int(sizes["dated"]), int(sizes["days"]) + 1))
+        mon_edges = quantile_edges(with_recency, "monetary", known=(int(sizes["spent"]), int(sizes["amounts"])))
+        freq_score = rank_quantile_score(with_recency, ["frequency", person], known=(n, n))
         lo, hi = rec_edges[0], rec_edges[-1]
     else:
         rec_edges = mon_edges = [0, 0]

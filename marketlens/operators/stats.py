@@ -325,13 +325,13 @@ def iqr_filter(df: DataFrame, col: str, k=Decimal("1.5")) -> DataFrame:
     return df.where(within(col, lo, hi))
 
 
-def quantile_edges(df: DataFrame, col: str, q: int = 5) -> list:
+def quantile_edges(df: DataFrame, col: str, q: int = 5, **kw) -> list:
     """The ``q+1`` quantile edges (0 %, 1/q, …, 100 %) of ``col``.
 
     Raises ``ValueError`` when two edges are equal, since equal edges
     cannot split values into ``q`` buckets.
     """
-    _, edges = exact_quantiles(df, col, [Fraction(i, q) for i in range(q + 1)])
+    _, edges = exact_quantiles(df, col, [Fraction(i, q) for i in range(q + 1)], **kw)
     if any(e is None for e in edges):
         raise ValueError(f"no values in {col} to bucket")
     if len(set(edges)) < len(edges):
@@ -352,14 +352,14 @@ def rank_thresholds(n: int, q: int = 5) -> list[int]:
     return [(k * (n - 1)) // q + 1 for k in range(1, q)]
 
 
-def rank_quantile_score(df: DataFrame, order_cols: Sequence[str], q: int = 5) -> Column:
+def rank_quantile_score(df: DataFrame, order_cols: Sequence[str], q: int = 5, **kw) -> Column:
     """Score ``max(1, ceil(q·(rank−1)/(n−1)))`` of each row's unique rank by ``order_cols``.
 
     Equivalent to ``1 + #{k : rank > R_k}``, so only the ``q−1`` keys at the
     threshold ranks are selected and each row is compared with them; no
     global row number is ever computed.
     """
-    n, keys = values_at_ranks(df, order_cols, lambda n: rank_thresholds(n, q) if n else [])
+    n, keys = values_at_ranks(df, order_cols, lambda n: rank_thresholds(n, q) if n else [], **kw)
     total = F.lit(1)
     if n:
         for r in rank_thresholds(n, q):
