@@ -61,14 +61,18 @@ def fit_encoding(raw: DataFrame) -> Encoding:
     values in code-point order (``'B' < 'a' < 'b'``).  The value lists travel
     with the models, so their size is checked.
     """
-    medians = {c: (None if (m := median_of(raw, c)) is None else float(m)) for c in MEDIAN_FILLED}
+    sizes = raw.agg(*[F.count(c).alias(f"n_{c}") for c in MEDIAN_FILLED],
+                    *[F.approx_count_distinct(c).alias(f"d_{c}") for c in (*MEDIAN_FILLED, *TEXT_INPUTS)]).first()
+    too_big = {c: sizes[f"d_{c}"] for c in TEXT_INPUTS if sizes[f"d_{c}"] > MAX_CODES}
+    if too_big:
+        raise ValueError(f"too many distinct values to code: {too_big}")
+    medians = {}
+    for c in MEDIAN_FILLED:
+        m = median_of(raw, c, known=(int(sizes[f"n_{c}"]), max(1, int(sizes[f"d_{c}"]))))
+        medians[c] = None if m is None else float(m)
     distinct = raw.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in TEXT_INPUTS])).alias("e")
     ).select("e.*").where(F.col("v").isNotNull()).distinct()
-    sizes = {r["c"]: r["n"] for r in distinct.groupBy("c").count().withColumnRenamed("count", "n").collect()}
-    too_big = {c: n for c, n in sizes.items() if n > MAX_CODES}
-    if too_big:
-        raise ValueError(f"too many distinct values to code: {too_big}")
     values: dict[str, list[str]] = {c: [] for c in TEXT_INPUTS}
     for row in distinct.collect():
         values[row["c"]].append(row["v"])

@@ -277,9 +277,9 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence, **kw) -> tuple[int
     return n, values
 
 
-def median_of(df: DataFrame, col: str):
+def median_of(df: DataFrame, col: str, **kw):
     """Median of the non-null values (mean of the middle two for even counts)."""
-    return exact_quantiles(df, col, [Fraction(1, 2)])[1][0]
+    return exact_quantiles(df, col, [Fraction(1, 2)], **kw)[1][0]
 
 
 def fill_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
