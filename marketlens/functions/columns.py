@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -72,7 +71,3 @@ def lexicographic_compare(cols: Sequence, values: Sequence, strict: bool) -> Col
 def lexicographic_less(cols: Sequence, values: Sequence, strict: bool = True) -> Column:
     """``(cols) < (values)`` (or ``<=``) in tuple order, for non-null columns."""
     return ~lexicographic_compare(cols, values, strict=not strict)
-
-
-def is_numeric(dtype: T.DataType) -> bool:
-    return isinstance(dtype, T.NumericType)
