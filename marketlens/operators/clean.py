@@ -11,8 +11,16 @@ from ..functions.columns import elapsed_days, total_order_value
 
 
 def drop_nulls(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows with a null in any of ``cols``."""
-    return df.dropna(how="any", subset=list(cols))
+    """Drop rows with a null in any of ``cols``.
+
+    Written as ``IS NOT NULL`` conditions so the scan receives them as pushed
+    filters.
+    """
+    cond = None
+    for c in cols:
+        term = F.col(c).isNotNull()
+        cond = term if cond is None else cond & term
+    return df if cond is None else df.where(cond)
 
 
 def fill_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
