@@ -257,3 +257,19 @@ def seller_revenue_concentration(spark: SparkSession, folder: str, k: int = 10)
     cumulative = F.sum(share).over(Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (top.select("rank", "seller_id", "revenue", "lines", share.alias("share_pct"))
             .withColumn("cumulative_share_pct", cumulative).orderBy("rank"))
+
+
+def review_score_by_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per whole day of delivery delay against the estimate (negative when early): the
+    reviews filed and their mean score.
+
+    Delivered clean orders meet every review filed for them on ``order_id``;
+    the delay is floored to whole days.  One row per delay present.
+    """
+    src = prepared.load(spark, folder, "shop_orders", "order_reviews")
+    delivered = prepared.clean_orders(src["shop_orders"]).where(F.col("order_delivered_customer_date").isNotNull())
+    delay = elapsed_days("order_estimated_delivery_date", "order_delivered_customer_date")
+    rows = delivered.select("order_id", delay.alias("delay_days")).join(
+        src["order_reviews"].select("order_id", "review_score"), "order_id", "inner")
+    return rows.groupBy("delay_days").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg(F.col("review_score").cast("double")).alias("avg_score"))
