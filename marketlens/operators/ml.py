@@ -22,7 +22,6 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -387,4 +386,4 @@ def prediction_column(model: PipelineModel, rows: DataFrame, name: str, kind: st
 __all__ = ["Encoding", "Scaling", "ForestSpec", "FORESTS", "BASELINES", "TUNED", "INPUTS", "MODEL_COLUMNS",
            "TEXT_INPUTS", "fit_encoding", "apply_encoding", "model_rows", "seeded_split", "fit_scaling",
            "scaling_frame", "class_weights", "train_forest", "predictions", "classification_metrics",
-           "regression_metrics", "feature_importance", "prediction_column", "vector_to_array"]
+           "regression_metrics", "feature_importance", "prediction_column"]
