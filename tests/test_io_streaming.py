@@ -99,3 +99,25 @@ def test_watcher_refreshes_once_per_batch_and_resumes(spark):
     handled = sorted((r.src_path, r.batch_id) for r in handled_events(spark, out).collect())
     assert [p for p, _ in handled] == ["./a.csv", "./c.csv", "./d.csv"]
     assert handled[0][1] == handled[1][1] == 0 and handled[2][1] > 0
+
+
+def test_csv_exports_read_with_declared_types(spark, tmp_path):
+    from marketlens.sources import read_csv_sources
+
+    # Order and review rows made up for the test; the review text spans two lines.
+    (tmp_path / "orders.csv").write_text(
+        "order_id,customer_id,order_status,order_purchase_timestamp,order_approved_at,"
+        "order_delivered_carrier_date,order_delivered_customer_date,order_estimated_delivery_date\n"
+        "o1,c1,delivered,2018-02-01 10:00:00,2018-02-01 11:00:00,,NA,2018-02-20 00:00:00\n", encoding="utf-8")
+    (tmp_path / "reviews.csv").write_text(
+        "review_id,order_id,review_score,review_comment_title,review_comment_message,"
+        "review_creation_date,review_answer_timestamp\n"
+        'r1,o1,4,,"good, ""fast""\nthanks",2018-02-25 00:00:00,2018-02-26 09:30:00\n', encoding="utf-8")
+    tables = read_csv_sources(spark, str(tmp_path), {"shop_orders": "orders.csv", "order_reviews": "reviews.csv"})
+    order = tables["shop_orders"].first()
+    assert order.order_purchase_timestamp == dt.datetime(2018, 2, 1, 10)
+    assert order.order_delivered_carrier_date is None and order.order_delivered_customer_date is None
+    assert dict(tables["shop_orders"].dtypes)["order_approved_at"] == "timestamp_ntz"
+    review = tables["order_reviews"].first()
+    assert review.review_score == 4 and review.review_comment_title is None
+    assert review.review_comment_message == 'good, "fast"\nthanks'
