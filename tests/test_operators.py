@@ -93,3 +93,11 @@ def test_align_on_key_keeps_missing_keys(spark):
     b = spark.createDataFrame([("y", 20), ("z", 30)], "k string, b int")
     got = sorted(tuple(r) for r in joins.align_on_key([a, b], "k").collect())
     assert got == [("x", 1, None), ("y", 2, 20), ("z", None, 30)]
+
+
+def test_report_numbers_round_like_binary_floats(spark):
+    from marketlens.functions import format_metric, map_values
+
+    df = spark.createDataFrame([(2.675, "Premium"), (1234567.891, "unknown")], "x double, s string")
+    got = df.select(format_metric("x", 2).alias("f"), map_values("s", {"Premium": "reward"}).alias("a")).collect()
+    assert [(r.f, r.a) for r in got] == [(f"{2.675:.2f}", "reward"), ("1,234,567.89", None)]
