@@ -1,22 +1,26 @@
-"""Repeated passages: a distributed suffix array over content-chosen places.
+"""Repeated passages: a distributed suffix array over content-chosen regions.
 
-A passage of 50 bytes that occurs in two documents holds, at the same spot in
-both, the 20 bytes with the smallest hash of that passage: its anchor.
+Among the 20-byte strings of a 50-byte passage, the one with the smallest hash
+is its anchor, so a passage that occurs in two documents has the same anchor in
+both.  Consecutive passages with one anchor form a region.
 
 1. Every document names its anchors; those of only one document are forgotten.
-2. For the others, documents give the context of up to 30 bytes on both sides
-   of the anchor, which covers every 50-byte passage that the anchor stands for.
-3. Contexts with the same anchor meet in one task, in sorted order.  Equal ones
+2. For the others, documents give the bytes of the anchor's regions.
+3. Regions with the same anchor meet in one task, in sorted order.  Equal ones
    are settled as they pass.  The suffixes of those that differ form an enhanced
    suffix array; a scan with a stack turns its common prefixes into a tree of
    intervals, and intervals whose occurrences are preceded by different bytes
    are the maximal repeats, given with all their occurrences.
 4. Each document removes what its passages share with smaller ids.
 
+Anchors and regions are dealt out by hash in a few parts for each of Spark's
+shuffle partitions, and travel as compressed Arrow tables, which takes a
+fraction of the space that rows would.
+
 Matches never run across documents.  A null text counts as empty; passages are
-judged by ids, so rows without an id are never the first and rows that share an
-id are no repeats of each other.  Other columns are left alone, and an empty
-table gives an empty result.
+judged by ids, so rows without an id are left whole and rows that share an id
+are no repeats of each other.  Other columns are left alone, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import prepare_workers, read_table
@@ -33,13 +37,14 @@ from marketlens.llm.common import prepare_workers, read_table
 PASSAGE, ANCHOR = 50, 20
 MARGIN = PASSAGE - ANCHOR
 FACTOR = 0x9E3779B97F4A7C15
-SCAN_CONTEXTS = 20_000
+SCAN_REGIONS, BLOCK_SUFFIXES = 10_000, 20_000
+PARTS_PER_PARTITION = 4
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors of all passages of a text."""
+def regions(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, start and number of passages of each region of a text."""
     if len(text) < PASSAGE:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
+        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
     hashes, width, factor = np.frombuffer(text, dtype=np.uint8).astype(np.uint64) + np.uint64(1), 1, FACTOR
     powers = {1: hashes}
     while 2 * width <= ANCHOR:
@@ -55,10 +60,12 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     total = (total ^ total >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     total ^= total >> np.uint64(29)
     lowest = slide(total, MARGIN + 1, np.minimum)
-    padded = np.zeros(len(lowest) + 2 * MARGIN, dtype=np.uint64)
-    padded[MARGIN:MARGIN + len(lowest)] = lowest
-    places = np.flatnonzero(slide(padded, MARGIN + 1, np.maximum) == total)
-    return places, total[places]
+    starts = np.flatnonzero(np.r_[True, lowest[1:] != lowest[:-1]])
+    sizes = np.diff(np.r_[starts, len(lowest)])
+    pieces = -(-sizes // (MARGIN + 1))  # repetitive texts: long regions are cut
+    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts = np.repeat(starts, pieces) + nth * (MARGIN + 1)
+    return lowest[starts], starts, np.minimum(MARGIN + 1, np.repeat(sizes, pieces) - nth * (MARGIN + 1))
 
 
 def slide(values: np.ndarray, width: int, best) -> np.ndarray:
@@ -71,45 +78,97 @@ def slide(values: np.ndarray, width: int, best) -> np.ndarray:
     return values
 
 
-def name_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchors of a batch of documents, each with the documents that have it."""
+def packed(table: pa.Table) -> bytes:
+    """A table as compressed bytes."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(tables: pa.ChunkedArray) -> Iterator[pa.Table]:
+    for table in tables:
+        with pa.ipc.open_stream(table.as_buffer()) as stream:
+            yield stream.read_all()
+
+
+def deal(anchors: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
+    """The part that each run of sorted anchors belongs to."""
+    owner = ((anchors >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    bounds = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1], True][:len(owner) + 1]) if len(owner) else []
+    for first, last in zip(bounds[:-1], bounds[1:]):
+        yield int(owner[first]), slice(first, last)
+
+
+def dealt(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], names=["part", "packed"])
+
+
+def name_anchors(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """The anchors of a batch of documents, as steps from one to the next, with the document that has them."""
     for batch in batches:
-        found = [np.unique(anchors((text or "").encode("utf-8", "replace"))[1]) for text in batch[1].to_pylist()]
-        hashes = np.concatenate([np.empty(0, dtype=np.uint64), *found])
+        found = [np.unique(regions((text or "").encode("utf-8", "replace"))[0]) for text in batch[1].to_pylist()]
+        anchors = np.concatenate([np.empty(0, dtype=np.uint64), *found])
         docs = np.repeat(np.asarray(batch[0], dtype=np.int64), [len(f) for f in found])
-        order = np.argsort(hashes, kind="stable")
-        hashes, docs = hashes[order], docs[order]
-        starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)])
-        lists = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(hashes)], pa.int32()), pa.array(docs))
-        whole = pa.record_batch([pa.array(hashes[starts].view(np.int64)), lists], names=["anchor", "docs"])
-        yield from (whole.slice(at, 50_000) for at in range(0, max(1, len(whole)), 50_000))
-
-
-def contexts(text: Column, repeated: Column) -> Column:
-    """Where a text has its repeated anchors, with the bytes around them."""
-
-    @F.arrow_udf("array<struct<anchor: long, place: int, before: int, bytes: binary>>")
-    def of(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        rows = []
-        for text, own in zip(texts, wanted):
-            text = (text.as_py() or "").encode("utf-8", "replace")
-            places, hashes = anchors(text)
-            hashes = hashes.view(np.int64)
-            keep = np.isin(hashes, own.values.to_numpy())
-            rows.append([(h, p, min(p, MARGIN), text[max(0, p - MARGIN):p + PASSAGE])
-                         for p, h in zip(places[keep].tolist(), hashes[keep].tolist())])
-        ends = np.cumsum([0, *map(len, rows)])
-        columns = list(zip(*(r for own in rows for r in own))) or [()] * 4
-        fields = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.binary()))]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, names=["anchor", "place", "before", "bytes"]))
-
-    return of(text, repeated)
+        order = np.argsort(anchors, kind="stable")
+        anchors, docs = anchors[order], docs[order]
+        yield dealt([(part, packed(pa.table({"step": np.diff(anchors[own], prepend=np.uint64(0)), "doc_id": docs[own]})))
+                     for part, own in deal(anchors, parts)])
+
+
+def shared_anchors(tables: pa.Table) -> pa.Table:
+    """The documents of one part that have anchors in common with others, with those anchors."""
+    named = [(np.cumsum(t["step"].to_numpy(), dtype=np.uint64), t["doc_id"].to_numpy()) for t in unpacked(tables["packed"])]
+    anchors, docs = (np.concatenate(column) for column in zip(*named))
+    order = np.argsort(anchors, kind="stable")
+    anchors, docs = anchors[order], docs[order]
+    same = np.r_[False, anchors[1:] == anchors[:-1], False]
+    common = same[1:] | same[:-1]
+    anchors, docs = anchors[common], docs[common]
+    order = np.argsort(docs, kind="stable")
+    return pa.table({"doc_id": docs[order], "anchor": anchors[order].view(np.int64)})
+
+
+def give_regions(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """The regions of the wanted anchors of each document."""
+    for batch in batches:
+        columns = [[], [], [], []]
+        for doc_id, text, wanted in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
+            if wanted.is_valid:
+                text = text.encode("utf-8", "replace")
+                anchors, starts, sizes = regions(text)
+                keep = np.isin(anchors, np.asarray(wanted.values).view(np.uint64))
+                starts, ends = starts[keep], starts[keep] + sizes[keep] + PASSAGE - 1
+                for column, values in zip(columns, (anchors[keep], np.full(len(starts), doc_id), starts)):
+                    column.append(values)
+                columns[3] += [text[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        if not columns[3]:
+            continue
+        anchors = np.concatenate(columns[0])
+        order = np.argsort(anchors, kind="stable")
+        table = pa.table({"anchor": anchors, "doc_id": np.concatenate(columns[1]), "start": np.concatenate(columns[2]),
+                          "bytes": pa.array(columns[3], pa.binary())}).take(order)
+        yield dealt([(part, packed(table.slice(own.start, own.stop - own.start))) for part, own in deal(anchors[order], parts)])
+
+
+def repeated_suffixes(flat: np.ndarray, places: np.ndarray, groups: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes, as row numbers, whose first ``shortest`` bytes another one of their group has too, and the number of each such passage."""
+    words = np.ndarray((len(flat) - 7,), dtype="<u8", buffer=flat.data, strides=(1,))
+    keys = groups.astype(np.uint64)
+    for at in (*range(0, shortest - 8, 8), shortest - 8):
+        keys = keys * np.uint64(FACTOR) + words[places + at]
+        keys ^= keys >> np.uint64(29)
+    order = np.argsort(keys, kind="stable")
+    same = np.r_[False, keys[order[1:]] == keys[order[:-1]], False]
+    order, first = order[same[1:] | same[:-1]], ~same[:-1][same[1:] | same[:-1]]
+    return order, np.cumsum(first)
 
 
 def maximal_repeats(strings: list[bytes], groups: np.ndarray, shortest: int = PASSAGE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Length, string numbers and offsets of each maximal repeat among strings of the same group.
 
-    The suffix array holds the suffixes of at least ``shortest`` bytes.
+    The suffix array holds the suffixes that share at least ``shortest`` bytes
+    with another; it is built and scanned in blocks that no repeat crosses.
     """
     lengths = np.fromiter(map(len, strings), dtype=np.int64, count=len(strings))
     counts = np.maximum(0, lengths - shortest + 1)
@@ -118,80 +177,116 @@ def maximal_repeats(strings: list[bytes], groups: np.ndarray, shortest: int = PA
     if len(owner) < 2:
         return
     width = int(lengths.max())
-    letters = np.zeros((len(strings), 2 * width), dtype=np.uint8)
-    for row, string in zip(letters, strings):
-        row[:len(string)] = np.frombuffer(string, dtype=np.uint8)
-    suffixes = letters[owner[:, None], offset[:, None] + np.arange(width)]
-    group = np.asarray(groups, dtype=">u4")[owner]
-    keyed = np.concatenate([group[:, None].view(np.uint8).reshape(-1, 4), suffixes], axis=1)
-    order = np.argsort(np.ascontiguousarray(keyed).view(f"S{width + 4}").ravel(), kind="stable")
-    owner, offset, keyed = owner[order], offset[order], keyed[order]
+    flat = np.frombuffer(b"".join([*strings, bytes(width + 8)]), dtype=np.uint8)
+    starts = np.cumsum(lengths) - lengths
+    chosen, passage = repeated_suffixes(flat, starts[owner] + offset, np.asarray(groups)[owner], shortest)
+    owner, offset = owner[chosen], offset[chosen]
+    bounds = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1], True]) if len(passage) else np.array([0])
+    first = 0
+    while first < len(passage):
+        last = bounds[max(np.searchsorted(bounds, first + BLOCK_SUFFIXES, side="right") - 1, np.searchsorted(bounds, first, side="right"))]
+        own = slice(first, last)
+        yield from scan_block(flat, starts, lengths, owner[own], offset[own], passage[own], width, shortest)
+        first = last
+
+
+def scan_block(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, owner: np.ndarray, offset: np.ndarray,
+               passage: np.ndarray, width: int, shortest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Maximal repeats among the suffixes of one block."""
     remaining = lengths[owner] - offset
+    suffixes = flat[(starts[owner] + offset)[:, None] + np.arange(width)]
+    suffixes[np.arange(width) >= remaining[:, None]] = 0
+    keyed = np.concatenate([passage.astype(">u4")[:, None].view(np.uint8).reshape(-1, 4), suffixes], axis=1)
+    order = np.argsort(np.ascontiguousarray(keyed).view(f"S{width + 4}").ravel(), kind="stable")
+    owner, offset, keyed, remaining = owner[order], offset[order], keyed[order], remaining[order]
     differs = keyed[1:] != keyed[:-1]
     common = np.where(differs.any(axis=1), differs.argmax(axis=1), width + 4) - 4
     common = np.minimum(common, np.minimum(remaining[1:], remaining[:-1]))
-    before = np.where(offset > 0, letters[owner, offset - 1].astype(np.int64), -1 - owner)  # none: differs from all others
+    before = np.where(offset > 0, flat[starts[owner] + offset - 1].astype(np.int64), -1 - owner)  # none: differs from all others
     changes = np.r_[0, np.cumsum(before[1:] != before[:-1])]
-    deep = np.flatnonzero(np.r_[False, common >= shortest, False][1:] != np.r_[False, common >= shortest, False][:-1])
-    for first, last in zip(deep[::2].tolist(), deep[1::2].tolist()):
-        stack: list[tuple[int, int]] = []  # depth and first suffix of the open intervals
-        for at, depth in enumerate([*common[first:last].tolist(), 0], first):
-            start = at
-            while stack and stack[-1][0] > depth:
-                length, start = stack.pop()
-                if changes[start] != changes[at]:
-                    yield length, owner[start:at + 1], offset[start:at + 1]
-            if depth and (not stack or stack[-1][0] < depth):
-                stack.append((depth, start))
-
-
-class ContextScan:
-    """Takes contexts in order of anchor, bytes and document, and finds what smaller ids have too."""
+    stack: list[tuple[int, int]] = []  # depth and first suffix of the open intervals
+    for at, depth in enumerate([*np.where(common >= shortest, common, 0).tolist(), 0]):
+        start = at
+        while stack and stack[-1][0] > depth:
+            length, start = stack.pop()
+            if changes[start] != changes[at]:
+                yield length, owner[start:at + 1], offset[start:at + 1]
+        if depth and (not stack or stack[-1][0] < depth):
+            stack.append((depth, start))
+
+
+class RegionScan:
+    """Takes regions in order of anchor, bytes and document, and finds what smaller ids have too."""
 
     def __init__(self):
-        self.groups, self.kept, self.found = 0, [], []  # kept: differing contexts as (group, bytes, document, places)
-        self.anchor = self.bytes = self.before = None
+        self.groups, self.kept = 0, []  # kept: differing regions as (group, bytes, document, starts)
+        self.found, self.settled = [], []  # documents, starts and ends of repeats, one by one and as arrays
+        self.anchor = self.bytes = None
 
-    def add(self, anchor: int, before: int, text: bytes, doc: int, place: int) -> None:
+    def add(self, anchor: int, text: bytes, doc: int, start: int) -> None:
         if anchor != self.anchor:
-            if len(self.kept) >= SCAN_CONTEXTS:
+            if len(self.kept) >= SCAN_REGIONS:
                 self.settle()
             self.groups, self.anchor, self.bytes = self.groups + 1, anchor, None
-        if text != self.bytes or before != self.before:
-            self.bytes, self.before = text, before
-            self.kept.append((self.groups, text, doc, [place - before]))
+        if text != self.bytes:
+            self.bytes = text
+            self.kept.append((self.groups, text, doc, [start]))
         elif doc == self.kept[-1][2]:
-            self.kept[-1][3].append(place - before)
-        elif len(text) >= PASSAGE:
-            self.found.append((doc, place - before, len(text)))
+            self.kept[-1][3].append(start)
+        else:
+            self.found.append((doc, start, start + len(text)))
 
     def settle(self) -> None:
-        """Find the repeats among contexts of one anchor that differ."""
+        """Find the repeats among regions of one anchor that differ."""
         sizes = np.bincount([k[0] for k in self.kept], minlength=1)
         mixed = [k for k in self.kept if sizes[k[0]] > 1]
         docs = np.array([k[2] for k in mixed], dtype=np.int64)
+        places = np.fromiter((len(k[3]) for k in mixed), dtype=np.int64, count=len(mixed))
+        starts = np.array([start for k in mixed for start in k[3]], dtype=np.int64)
+        first = np.cumsum(places) - places
+        reach = np.zeros((len(mixed), MARGIN + 1), dtype=np.uint8)  # longest repeat from each place of each region
         for length, owners, offsets in maximal_repeats([k[1] for k in mixed], np.array([k[0] for k in mixed], dtype=np.int64)):
             later = docs[owners] > docs[owners].min()
-            for owner, offset in zip(owners[later].tolist(), offsets[later].tolist()):
-                _, _, doc, starts = mixed[owner]
-                self.found += [(doc, start + offset, length) for start in starts]
+            at = owners[later], offsets[later]
+            reach[at] = np.maximum(reach[at], length)
+        owners, offsets = np.nonzero(reach)
+        times = places[owners]
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        begins = starts[np.repeat(first[owners], times) + nth] + np.repeat(offsets, times)
+        self.settled.append(merge_spans(np.column_stack(
+            [np.repeat(docs[owners], times), begins, begins + np.repeat(reach[owners, offsets], times)])))
         self.groups, self.kept = 0, []
 
-    def spans(self) -> pa.RecordBatch:
-        columns = list(zip(*self.found)) or [()] * 3
-        self.found = []
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32()))], names=["doc_id", "start", "length"])
-
-
-def scan_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Passages that a document shares with one of a smaller id, as start and length."""
-    scan = ContextScan()
-    for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns)):
+    def spans(self) -> np.ndarray:
+        """What was found since the last call: rows of document, start and end, without overlaps."""
+        found = merge_spans(np.concatenate([np.array(self.found, dtype=np.int64).reshape(-1, 3), *self.settled]))
+        self.found, self.settled = [], []
+        return found
+
+
+def merge_spans(spans: np.ndarray) -> np.ndarray:
+    """Join the spans of a document that overlap or touch."""
+    spans = spans[np.lexsort((spans[:, 1], spans[:, 0]))]
+    if not len(spans):
+        return spans
+    number = np.cumsum(np.r_[0, spans[1:, 0] != spans[:-1, 0]])
+    shift = number * (int(spans[:, 2].max()) + 1)  # later documents lie behind earlier ones
+    reach = np.maximum.accumulate(spans[:, 2] + shift)
+    opens = np.flatnonzero(np.r_[True, spans[1:, 1] + shift[1:] > reach[:-1]])
+    last = np.r_[opens[1:], len(spans)] - 1
+    return np.column_stack([spans[opens, 0], spans[opens, 1], reach[last] - shift[last]])
+
+
+def scan_regions(tables: pa.Table) -> pa.Table:
+    """Spans of documents that repeat what a smaller id has, found in the regions of one part."""
+    table = pa.concat_tables(unpacked(tables["packed"])).sort_by([(name, "ascending") for name in ("anchor", "bytes", "doc_id")])
+    scan, found = RegionScan(), []
+    for batch in table.to_batches(max_chunksize=20_000):
+        for row in zip(*(batch[name].to_pylist() for name in ("anchor", "bytes", "doc_id", "start"))):
             scan.add(*row)
-        yield scan.spans()
+        found.append(scan.spans())
     scan.settle()
-    yield scan.spans()
+    return pa.table(list(merge_spans(np.concatenate([*found, scan.spans()])).T.copy()), names=["doc_id", "start", "end"])
 
 
 def cut(text: Column, spans: Column, as_text: bool = False) -> Column:
@@ -205,7 +300,7 @@ def cut(text: Column, spans: Column, as_text: bool = False) -> Column:
         kept, sizes, runs = [], [], []
         for text, own in zip(texts.to_pylist(), removed.to_pylist()):
             text, rest, done, count = (text or "").encode("utf-8", "replace"), [], 0, 0
-            for start, end in sorted((s["start"], s["start"] + s["length"]) for s in own or ()):
+            for start, end in sorted((s["start"], s["end"]) for s in own or ()):
                 if start > done or not count:
                     rest.append(text[done:start])
                     count += 1
@@ -223,16 +318,16 @@ def cut(text: Column, spans: Column, as_text: bool = False) -> Column:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Per document with any: the spans that it shares with smaller ids (``spans``, in bytes; they may overlap)."""
+    parts = PARTS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", "text")
-    named = texts.where("doc_id is not null").mapInArrow(name_anchors, "anchor long, docs array<long>")
-    common = named.withColumn("n", F.sum(F.size("docs")).over(Window.partitionBy("anchor"))).where("n > 1")
-    wanted = common.select("anchor", F.explode("docs").alias("doc_id")).groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    around = (texts.join(wanted, "doc_id").select("doc_id", F.explode(contexts(F.col("text"), F.col("anchors"))).alias("c"))
-              .select("c.anchor", "c.before", "c.bytes", "doc_id", "c.place"))
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = around.repartition(partitions, "anchor").sortWithinPartitions("anchor", "before", "bytes", "doc_id")
-    return (shared.mapInArrow(scan_contexts, "doc_id long, start long, length int")
-            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans")))
+    named = texts.where("doc_id is not null").mapInArrow(lambda batches: name_anchors(batches, parts), "part int, packed binary")
+    wanted = (named.groupBy("part").applyInArrow(shared_anchors, "doc_id long, anchor long")
+              .groupBy(F.col("doc_id").alias("wanted_by")).agg(F.collect_list("anchor").alias("anchors")))
+    # a left join, like the one that removes the spans, so that Spark shuffles the texts once for both
+    given = texts.join(wanted, texts["doc_id"] == wanted["wanted_by"], "left").select("doc_id", "text", "anchors")
+    return (given.mapInArrow(lambda batches: give_regions(batches, parts), "part int, packed binary")
+            .groupBy("part").applyInArrow(scan_regions, "doc_id long, start long, end long")
+            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 
 def without_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
