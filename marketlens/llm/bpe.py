@@ -32,7 +32,7 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: A word never runs across a space that stands before a visible character.
 CHUNKS = regex.compile(r"(?= \S)(?<!^)")
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 

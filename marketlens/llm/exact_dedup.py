@@ -67,7 +67,8 @@ def build_directory(keys: DataFrame, bucket_rows: int = BUCKET_ROWS) -> list[int
 def merge_copies(batches: Iterator[pa.RecordBatch], starts: list[int]) -> Iterator[pa.RecordBatch]:
     """One row per distinct text of a batch: its bucket, its largest id and how many rows have it."""
     for batch in batches:
-        merged = pa.Table.from_batches([batch]).group_by(["key", "plain"]).aggregate([("doc_id", "max"), ("plain", "count")])
+        merged = pa.Table.from_batches([batch]).group_by(["key", "plain"], use_threads=False).aggregate(
+            [("doc_id", "max"), ("plain", "count")])
         bucket = np.searchsorted(np.array(starts), merged["key"].to_numpy(), side="right")
         yield from pa.table({"bucket": pa.array(bucket, pa.int32()), "key": merged["key"], "plain": merged["plain"],
                              "keep_id": merged["doc_id_max"], "group_size": merged["plain_count"]}).to_batches()

@@ -21,7 +21,7 @@ import json
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 import tiktoken
@@ -35,7 +35,7 @@ from marketlens.llm.common import prepare_workers, read_table
 LONGEST, SHORTEST, END_TOKEN = 2048, 256, 1
 STEP_TOKENS = 1 << 16
 POOL_TOKENS = 4 << 20
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 100_000
 VOCABULARY_FILE = "byte_bpe_50k.json"
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long,"
           " tier int, step_group long")
@@ -45,7 +45,7 @@ class IdEncoder:
     """Encodes texts as the vocabulary file's own tokenizer does, remembering words."""
 
     def __init__(self, path: str):
-        self.whole = Tokenizer.from_file(path)
+        self.path = path
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
         self.special = [token["content"] for token in described["added_tokens"]]
@@ -58,6 +58,11 @@ class IdEncoder:
             r"\P{White_Space}", r"\S"), mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def whole(self) -> Tokenizer:
+        """The file's own tokenizer, which only texts with special tokens need."""
+        return Tokenizer.from_file(self.path)
+
     def encode(self, text: str | None) -> bytes:
         """Little-endian 32-bit ids of a text."""
         if any(token in (text or "") for token in self.special):
@@ -183,6 +188,7 @@ def pack_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
                 packer.add(doc_id, encode(text) + end)
             yield placed()
         packer.finish()
+        encoder(vocabulary_file).known.clear()  # workers live on
         yield placed()
 
     return docs.select("doc_id", "text").mapInArrow(pack, PIECES)

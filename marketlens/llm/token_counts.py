@@ -33,7 +33,7 @@ SPACE = "▁"
 WORD_STARTS = re.compile(f"(?<!{SPACE}){SPACE}")
 MODEL_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
-REMEMBERED_WORDS, REMEMBERED_PAIRS = 600_000, 2_000_000
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 250_000, 300_000
 
 
 class PrefixCounter:
