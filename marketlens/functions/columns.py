@@ -7,8 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -22,14 +20,12 @@ def year_month(ts) -> Column:
 def elapsed_days(start, end) -> Column:
     """Whole days from ``start`` to ``end``, floored (−1 hour gives −1).
 
-    Computed on integer microseconds, so 23:00 to 01:00 the next day is 0
-    days, unlike a count of midnights.  ``whole`` is an exact multiple of a
-    day whose binary form ends in thirteen zero bits, so the division below
-    is exact for every bigint.
+    The midnights between the two, less one if the last day isn't complete.
+    This compares wall-clock times, so the session's time zone has no part in it.
     """
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    whole = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
-    return (whole / F.lit(MICROS_PER_DAY)).cast("bigint")
+    start, end = _col(start), _col(end)
+    midnights = F.datediff(end, start)
+    return (midnights - (start + F.make_dt_interval(midnights) > end).cast("int")).cast("bigint")
 
 
 def total_order_value(price="price", freight="freight_value") -> Column:

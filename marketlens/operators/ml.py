@@ -224,18 +224,18 @@ class ForestSpec:
     max_bins: int = 128
 
 
-# Baseline forests grow to Spark's depth cap of 30 (unlimited depth is not
-# available); tuned ones stop at depth 10 with two rows per leaf.  Regressors
+# Depth bounds every tree on any input: baseline forests stop at depth 12, that
+# is 8,191 nodes a tree, and tuned ones at depth 10 with two rows per leaf.  Regressors
 # weigh every input at each split and use 32 bins, which keeps the sales model
 # above R² 0.99 while quartering the split statistics each pass ships.
 FORESTS = {
-    "train_churn_baseline": ForestSpec("train_churn_baseline", "churn", "classifier", 100, 30, subset="sqrt"),
+    "train_churn_baseline": ForestSpec("train_churn_baseline", "churn", "classifier", 100, 12, subset="sqrt"),
     "train_churn_tuned": ForestSpec("train_churn_tuned", "churn", "classifier", 200, 10, 2, weighted=True, subset="sqrt"),
-    "train_sales_forecast": ForestSpec("train_sales_forecast", "total_order_value", "regressor", 100, 30, subset="all",
+    "train_sales_forecast": ForestSpec("train_sales_forecast", "total_order_value", "regressor", 100, 12, subset="all",
                                        max_bins=32),
     "train_sales_tuned": ForestSpec("train_sales_tuned", "total_order_value", "regressor", 200, 10, 2, subset="all",
                                     max_bins=32),
-    "train_demand_forecast": ForestSpec("train_demand_forecast", "order_month", "regressor", 100, 30, subset="all",
+    "train_demand_forecast": ForestSpec("train_demand_forecast", "order_month", "regressor", 100, 12, subset="all",
                                         max_bins=32),
     "train_demand_tuned": ForestSpec("train_demand_tuned", "order_month", "regressor", 200, 10, 2, subset="all",
                                      max_bins=32),
@@ -280,26 +280,9 @@ def tree_memory_mb(spark, partitions: int | None = None) -> int:
     return int(min(1024, max(16, heap / tasks / 8 / 2**20)))
 
 
-NODE_BYTES = 600             # driver heap held by one tree node while a forest is built
-FOREST_HEAP_SHARE = 0.25     # share of the driver heap one forest may hold
-
-
-def leaf_size_for_heap(spark, spec: ForestSpec, rows: int) -> int:
-    """Smallest leaf size that keeps the fitted forest within its share of the driver heap.
-
-    MLlib builds every tree node on the driver.  A tree whose leaves hold at
-    least ``k`` rows has at most ``2·rows/k`` nodes, so the leaf size grows
-    with the training rows instead of the forest outgrowing the heap; trees
-    still reach the configured depth wherever the data allows.
-    """
-    heap = int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory())
-    nodes_per_tree = max(64, int(heap * FOREST_HEAP_SHARE / NODE_BYTES / spec.num_trees))
-    return max(spec.min_instances, -(-2 * rows // nodes_per_tree))
-
-
-def forest_estimator(spec: ForestSpec, seed: int = 42, memory_mb: int = 256, min_instances: int | None = None):
+def forest_estimator(spec: ForestSpec, seed: int = 42, memory_mb: int = 256):
     common = dict(featuresCol="features", labelCol="_label", numTrees=spec.num_trees, maxDepth=spec.max_depth,
-                  minInstancesPerNode=min_instances or spec.min_instances, featureSubsetStrategy=spec.subset, seed=seed,
+                  minInstancesPerNode=spec.min_instances, featureSubsetStrategy=spec.subset, seed=seed,
                   maxBins=spec.max_bins, cacheNodeIds=True, maxMemoryInMB=memory_mb)
     if spec.kind == "classifier":
         est = RandomForestClassifier(predictionCol="prediction", probabilityCol="probability",
@@ -320,8 +303,7 @@ def train_forest(spec: ForestSpec, train: DataFrame, enc: Encoding, scaling: Sca
         rows = rows.join(weights.select(F.col(spec.target), F.col("weight").alias("_weight")), spec.target, "left")
     features = assembler.transform(prep.transform(rows)).withColumn("_label", F.col(spec.target).cast("double"))
     spark = train.sparkSession
-    leaf = leaf_size_for_heap(spark, spec, rows.count())
-    model = forest_estimator(spec, seed, tree_memory_mb(spark, rows.rdd.getNumPartitions()), leaf).fit(features)
+    model = forest_estimator(spec, seed, tree_memory_mb(spark, rows.rdd.getNumPartitions())).fit(features)
     return PipelineModel(stages=[prep, assembler, model])
 
 

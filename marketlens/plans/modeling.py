@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import gc
-import re
+import time
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import joins
 from ..operators import ml
-from ..session import new_run_dir, shared_dir
+from ..session import lasting_dir, shared_dir
 from . import prepared
 from .segmentation import notebook_persons
 
@@ -164,12 +165,8 @@ def release(model) -> None:
     gc.collect()
 
 
-def _slug(folder: str) -> str:
-    return re.sub(r"[^A-Za-z0-9]+", "_", folder).strip("_")[-80:]
-
-
 def models_root(spark: SparkSession, folder: str) -> str:
-    return new_run_dir(spark, f"models/{_slug(folder)}")
+    return f"{lasting_dir(spark, 'models', folder)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def train_and_save_models(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -192,7 +189,7 @@ def train_and_save_models(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def _latest_models(spark: SparkSession, folder: str) -> str | None:
-    base = f"{shared_dir(spark).rstrip('/')}/marketlens/models/{_slug(folder)}"
+    base = lasting_dir(spark, "models", folder)
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(base)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -206,8 +203,8 @@ def _latest_models(spark: SparkSession, folder: str) -> str | None:
 def score_with_saved_models(spark: SparkSession, folder: str, models_dir: str | None = None) -> DataFrame:
     """Reload the saved tuned models and score every model row: churn class, order value, month.
 
-    Uses the newest complete model set saved for ``folder`` in this session's
-    shared folder, training one first when there is none.
+    Uses the newest complete model set saved for ``folder``, by this session or
+    an earlier one, and trains one first when there is none.
     """
     if models_dir is None:
         models_dir = _latest_models(spark, folder)

@@ -273,3 +273,39 @@ def review_score_by_delay(spark: SparkSession, folder: str) -> DataFrame:
         src["order_reviews"].select("order_id", "review_score"), "order_id", "inner")
     return rows.groupBy("delay_days").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg(F.col("review_score").cast("double")).alias("avg_score"))
+
+
+def repeat_buyer_rate(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    """Per month of first purchase: persons, and those who bought again within ``days`` days.
+
+    An order counts once, at its earliest purchase time.  Per person only the
+    first two purchase times matter; both come from aggregates, so a person
+    with very many orders is never gathered in one task.
+    """
+    src = prepared.load(spark, folder, "shop_orders", "buyers")
+    orders = (prepared.approved_orders(src["shop_orders"]).join(src["buyers"], "customer_id", "inner")
+              .groupBy("customer_unique_id", "order_id").agg(F.min("order_purchase_timestamp").alias("bought")))
+    times = orders.groupBy("customer_unique_id", "bought").agg(F.count(F.lit(1)).alias("orders"))
+    first = times.groupBy("customer_unique_id").agg(F.min("bought").alias("first"))
+    again = (times["bought"] <= F.col("first") + F.make_dt_interval(F.lit(days))) & ((times["bought"] > F.col("first")) | (times["orders"] > 1))
+    persons = (times.join(first, "customer_unique_id").groupBy("customer_unique_id", "first")
+               .agg(F.coalesce(F.bool_or(again), F.lit(False)).alias("repeats")))
+    return (persons.groupBy(year_month("first").alias("year_month"))
+            .agg(F.count(F.lit(1)).alias("buyers"), F.count_if("repeats").alias("repeat_buyers"))
+            .withColumn("repeat_pct", F.col("repeat_buyers") * 100.0 / F.col("buyers")))
+
+
+#: Southernmost, northernmost, westernmost and easternmost degrees of the marketplace's country.
+COUNTRY_BOX = (-33.75, 5.27, -73.99, -34.79)
+
+
+def geolocation_outliers(spark: SparkSession, folder: str, box: tuple[float, float, float, float] = COUNTRY_BOX) -> DataFrame:
+    """Zip-prefix points outside the country, with the percentage of such points in their state."""
+    points = prepared.dedupe_geolocation(prepared.load(spark, folder, "geolocation")["geolocation"])
+    south, north, west, east = box
+    inside = F.col("geolocation_lat").between(south, north) & F.col("geolocation_lng").between(west, east)
+    outside = ~F.coalesce(inside, F.lit(False))
+    share = points.groupBy("geolocation_state").agg((F.count_if(outside) * 100.0 / F.count(F.lit(1))).alias("state_outside_pct"))
+    state = F.col("share.geolocation_state")
+    return (points.where(outside).alias("points").join(share.alias("share"), F.col("points.geolocation_state").eqNullSafe(state))
+            .select("points.*", "state_outside_pct"))

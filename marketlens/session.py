@@ -7,6 +7,7 @@ session; only a local session without it gets a private scratch folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import time
@@ -69,6 +70,18 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/marketlens/{purpose}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def lasting_dir(spark: SparkSession, purpose: str, folder: str) -> str:
+    """The folder of what later runs over the tables in ``folder`` find again.
+
+    It lies under ``marketlens.output.dir``, or else directly under the folder
+    named in ``spark.checkpoint.dir``, so that other sessions see it too.  A
+    local session with neither setting keeps it as long as its scratch folder.
+    """
+    configured = spark.conf.get("marketlens.output.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    root = (configured or shared_dir(spark)).rstrip("/")
+    return f"{root}/marketlens/{purpose}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:32]}"
+
+
 def local_path(path: str) -> str | None:
     """The plain file-system path behind a ``file:`` URI or bare path, else None."""
     if path.startswith("file:"):

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.functions import elapsed_days
@@ -33,6 +34,19 @@ def test_elapsed_days_floors(spark):
     assert [r.d for r in df.select(elapsed_days("a", "b").alias("d")).collect()] == [0, -1, 3, None]
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
+def test_elapsed_days_ignore_the_time_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = [(dt.datetime(2017, 10, 14, 0, 30), dt.datetime(2017, 10, 15)), (dt.datetime(2017, 10, 15, 0, 10), dt.datetime(2017, 10, 16, 0, 20)),
+                (dt.datetime(2018, 1, 1, 1), dt.datetime(2018, 1, 1)), (dt.datetime(2018, 1, 1, 23), dt.datetime(2018, 1, 2, 1))]
+        df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+        assert [r.d for r in df.select(elapsed_days("a", "b").alias("d")).collect()] == [0, 1, -1, 0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_translation_keeps_unknown_and_unused(spark):
     products = spark.createDataFrame([("p1", "casa", *[1.0] * 7), ("p2", "nueva", *[1.0] * 7),
                                       ("p3", None, *[None] * 7)], PRODUCTS)
