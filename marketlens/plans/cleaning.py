@@ -9,26 +9,31 @@ from pyspark.sql import functions as F
 
 from ..operators import clean as ops
 from ..operators import joins
-from ..session import new_run_dir
+from ..session import lasting_dir
 from ..sources.schemas import SOURCE_TABLES
+from ..sources.tables import read_csv_sources
+from ..sources.versions import new_version, publish
 from . import prepared
 
 
-def ingest_raw_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def ingest_raw_tables(spark: SparkSession, folder: str, out_dir: str | None = None, csv: bool = False) -> DataFrame:
     """Read the nine source tables with declared types, write a typed parquet copy of
     each, and report ``table_name, rows_read`` from the copies.
 
     Nothing is dropped or altered; floating NaN becomes null and a value that
-    does not fit its declared type fails the read.
+    does not fit its declared type fails the read.  With ``csv`` the folder
+    holds ``<table>.csv`` exports.  The copies become the current version under
+    ``out_dir``, a folder that every other job accepts as its source.
     """
-    out_dir = out_dir or new_run_dir(spark, "typed")
-    src = prepared.load(spark, folder)
+    version = new_version(out_dir or lasting_dir(spark, "typed", folder))
+    src = read_csv_sources(spark, folder) if csv else prepared.load(spark, folder)
     counts = []
     for name in SOURCE_TABLES:
-        path = f"{out_dir}/{name}"
+        path = f"{version}/{name}.parquet"
         src[name].write.mode("errorifexists").parquet(path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_read"))
                       .select(F.lit(name).alias("table_name"), "rows_read"))
+    publish(spark, version)
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -28,8 +28,8 @@ def customer_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_master(spark: SparkSession, folder: str) -> DataFrame:
-    """The refresh job's wide analysis table with its row fan-out and order features."""
-    return prepared.master_table(prepared.load(spark, folder))
+    """The refresh job's wide analysis table with its row fan-out and order features, kept for reports."""
+    return prepared.stored_master(spark, folder)
 
 
 def build_master_notebook(spark: SparkSession, folder: str) -> DataFrame:

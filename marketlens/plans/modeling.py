@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import gc
-import time
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import joins
 from ..operators import ml
 from ..session import lasting_dir, shared_dir
+from ..sources.versions import current_version, new_version, publish
 from . import prepared
 from .segmentation import notebook_persons
 
@@ -165,14 +164,10 @@ def release(model) -> None:
     gc.collect()
 
 
-def models_root(spark: SparkSession, folder: str) -> str:
-    return f"{lasting_dir(spark, 'models', folder)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
 def train_and_save_models(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Train the six forests, write metrics and importances, save the tuned models
     with their preprocessing, and return the metrics of all six."""
-    out_dir = out_dir or models_root(spark, folder)
+    version = new_version(out_dir or lasting_dir(spark, "models", folder))
     data = prepare(spark, folder)
     metrics, importances = [], []
     for name, spec in ml.FORESTS.items():
@@ -181,23 +176,12 @@ def train_and_save_models(spark: SparkSession, folder: str, out_dir: str | None
         if name in ml.BASELINES:
             importances.append(ml.feature_importance(spark, name, model, ml.INPUTS))
         if name in ml.TUNED:
-            model.write().save(f"{out_dir}/{name}")
+            model.write().save(f"{version}/{name}")
         release(model)
-    reduce(DataFrame.unionByName, importances).write.parquet(f"{out_dir}/feature_importance")
-    reduce(DataFrame.unionByName, metrics).coalesce(1).write.parquet(f"{out_dir}/metrics")
-    return spark.read.parquet(f"{out_dir}/metrics")
-
-
-def _latest_models(spark: SparkSession, folder: str) -> str | None:
-    base = lasting_dir(spark, "models", folder)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    runs = sorted(str(s.getPath().toString()) for s in fs.listStatus(path)
-                  if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "metrics/_SUCCESS")))
-    return runs[-1] if runs else None
+    reduce(DataFrame.unionByName, importances).write.parquet(f"{version}/feature_importance")
+    reduce(DataFrame.unionByName, metrics).coalesce(1).write.parquet(f"{version}/metrics")
+    publish(spark, version)
+    return spark.read.parquet(f"{version}/metrics")
 
 
 def score_with_saved_models(spark: SparkSession, folder: str, models_dir: str | None = None) -> DataFrame:
@@ -206,15 +190,15 @@ def score_with_saved_models(spark: SparkSession, folder: str, models_dir: str |
     Uses the newest complete model set saved for ``folder``, by this session or
     an earlier one, and trains one first when there is none.
     """
-    if models_dir is None:
-        models_dir = _latest_models(spark, folder)
-        if models_dir is None:
-            train_and_save_models(spark, folder)
-            models_dir = _latest_models(spark, folder)
+    root = models_dir or lasting_dir(spark, "models", folder)
+    saved = current_version(spark, root)
+    if saved is None:
+        train_and_save_models(spark, folder, root)
+        saved = current_version(spark, root)
     data = prepare(spark, folder)
     rows = data.split_raw
     for name, column in (("train_churn_tuned", "churn_pred"), ("train_sales_tuned", "sales_pred"),
                          ("train_demand_tuned", "demand_pred")):
-        model = PipelineModel.load(f"{models_dir}/{name}")
+        model = PipelineModel.load(f"{saved}/{name}")
         rows = ml.prediction_column(model, rows, column, ml.FORESTS[name].kind)
     return data.coded(rows).select(*ml.MODEL_COLUMNS, "churn", "is_test", "churn_pred", "sales_pred", "demand_pred")

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import clean, joins
 from ..operators.stats import fill_median, iqr_filter
+from ..session import lasting_dir
 from ..sources.tables import read_sources
+from ..sources.versions import new_version, publish
 
 NO_TITLE = "No Title"
 NO_COMMENT = "No Comment"      # refresh job's label for a missing review message
@@ -88,6 +90,18 @@ def master_table(src: dict[str, DataFrame]) -> DataFrame:
     return clean.add_order_features(master)
 
 
+def stored_master(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table of ``folder``, built once, written as its current version and read back.
+
+    Everything that a job derives from it reads the written rows instead of
+    repeating the joins.
+    """
+    version = new_version(lasting_dir(spark, "master", folder))
+    master_table(load(spark, folder)).write.parquet(version)
+    publish(spark, version)
+    return spark.read.parquet(version)
+
+
 def master_table_notebook(src: dict[str, DataFrame]) -> DataFrame:
     """The notebook's wide table: its own cleaning and untranslated categories."""
     master = joins.build_master(

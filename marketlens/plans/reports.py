@@ -11,6 +11,8 @@ from ..functions.columns import elapsed_days, year_month
 from ..operators import aggregates as agg
 from ..operators import joins
 from ..operators.stats import correlation_matrix
+from ..session import lasting_dir
+from ..sources.versions import new_version, publish
 from . import prepared
 from .segmentation import persons_from
 
@@ -120,7 +122,7 @@ def master_top_state_and_category(master: DataFrame) -> DataFrame:
 
 def top_state_and_category(spark: SparkSession, folder: str) -> DataFrame:
     """The customer state and the English category with the most master revenue."""
-    return master_top_state_and_category(_master(spark, folder))
+    return master_top_state_and_category(prepared.stored_master(spark, folder))
 
 
 def revenue_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +162,7 @@ def facts_of(master: DataFrame, persons: DataFrame) -> DataFrame:
 
 def insight_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, segment and churn figures as one long fact table."""
-    master = _master(spark, folder)
+    master = prepared.stored_master(spark, folder)
     return facts_of(master, persons_from(master))
 
 
@@ -183,11 +185,16 @@ def report_tables(master: DataFrame, persons: DataFrame, payments: DataFrame) ->
 
 
 def refresh_report_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The six report tables of a refresh stacked as ``report, key, value``."""
-    src = prepared.load(spark, folder)
-    master = prepared.master_table(src)
-    tables = report_tables(master, persons_from(master), prepared.clean_payments(src["order_payments"]))
-    return reduce(DataFrame.unionByName, tables.values())
+    """The six report tables of a refresh, each written as its own table, stacked as ``report, key, value``."""
+    master = prepared.stored_master(spark, folder)
+    payments = prepared.clean_payments(prepared.load(spark, folder, "order_payments")["order_payments"])
+    version = new_version(lasting_dir(spark, "reports", folder))
+    written = []
+    for name, table in report_tables(master, persons_from(master), payments).items():
+        table.write.parquet(f"{version}/{name}")
+        written.append(spark.read.parquet(f"{version}/{name}"))
+    publish(spark, version)
+    return reduce(DataFrame.unionByName, written)
 
 
 def price_freight_correlation(spark: SparkSession, folder: str) -> DataFrame:

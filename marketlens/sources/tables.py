@@ -35,12 +35,14 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One parquet source table ``{folder}/{name}.parquet`` with its declared schema.
 
-    A file whose column types disagree with the declared schema fails the
-    read instead of being coerced.
+    A file whose column types disagree with the declared schema, or that lacks
+    one of its columns, fails the read.
     """
-    schema = ALL_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return nan_to_null(df)
+    schema, path = ALL_SCHEMAS[name], f"{folder.rstrip('/')}/{name}.parquet"
+    missing = set(schema.names).difference(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return nan_to_null(spark.read.schema(schema).parquet(path))
 
 
 def read_sources(spark: SparkSession, folder: str, names=SOURCE_TABLES) -> dict[str, DataFrame]:
@@ -53,8 +55,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multili
 
     Quoted fields may hold commas, doubled quotes and (with ``multiline``)
     line breaks.  The tokens of ``CSV_NULL_TOKENS`` read as null.  Every
-    other value is cast to its declared type under ANSI rules, so text
-    that cannot be read as that type fails the job instead of being guessed.
+    other value is cast to its declared type, and text that cannot be read as
+    that type fails the job, whatever the session's ANSI setting.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     raw = (
@@ -74,7 +76,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multili
         c = F.col(field.name)
         c = F.when(c.isin(*CSV_NULL_TOKENS), F.lit(None)).otherwise(c)
         if not isinstance(field.dataType, T.StringType):
-            c = c.cast(field.dataType)
+            typed = c.try_cast(field.dataType)
+            bad = F.raise_error(F.concat(F.lit(f"{field.name} cannot hold "), c))
+            c = F.when(c.isNotNull() & typed.isNull(), bad).otherwise(typed)
         cols.append(c.alias(field.name))
     return nan_to_null(raw.select(*cols))
 

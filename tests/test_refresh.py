@@ -1,8 +1,17 @@
-"""The full refresh writes every output and repeats itself exactly on unchanged input."""
+"""Refreshes and exports write every output, replace the previous version and repeat themselves exactly."""
 
 import os
+import shutil
 
-from marketlens.plans import exports, segmentation
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from marketlens.plans import cleaning, exports, master, reports, segmentation
+from marketlens.session import lasting_dir
+from marketlens.sources import read_back_csv, read_jdbc_query, read_table
+from marketlens.sources.schemas import SOURCE_TABLES
+from marketlens.sources.versions import current_version, new_version, publish
+from marketlens.streaming import refresh_on_arrival
 
 
 def _rows(df):
@@ -10,17 +19,72 @@ def _rows(df):
 
 
 def test_refresh_writes_all_outputs_and_repeats(spark, data_root, tmp_path):
-    folder = str(data_root / "sf0.001")
-    first = exports.nightly_refresh(spark, folder, out_dir=str(tmp_path / "run1"))
-    second = exports.nightly_refresh(spark, folder, out_dir=str(tmp_path / "run2"))
+    folder, root = str(data_root / "sf0.001"), str(tmp_path / "refresh")
+    db = exports.Database.embedded(str(tmp_path))
+    first = exports.nightly_refresh(spark, folder, root, db)
+    before = current_version(spark, root)
+    second = exports.nightly_refresh(spark, folder, root, db)
+    after = current_version(spark, root)
+    assert before != after
     assert _rows(first) == _rows(second) == _rows(segmentation.customer_rfm(spark, folder))
-    for run in ("run1", "run2"):
-        base = tmp_path / run
+    for base in (before, after):
         for sub in ("reports/monthly_revenue", "reports/top_categories", "reports/bottom_categories",
                     "reports/state_revenue", "reports/segments", "reports/payment_types", "insight_facts",
-                    "exports/master", "exports/rfm", "database"):
-            assert os.path.exists(base / sub), sub
+                    "exports/master", "exports/rfm"):
+            assert os.path.exists(f"{base}/{sub}"), sub
     for name in ("master", "rfm"):
-        a = spark.read.option("header", True).csv(str(tmp_path / "run1" / "exports" / name))
-        b = spark.read.option("header", True).csv(str(tmp_path / "run2" / "exports" / name))
+        a, b = (spark.read.option("header", True).csv(f"{base}/exports/{name}") for base in (before, after))
         assert _rows(a) == _rows(b)
+    stored = read_jdbc_query(spark, db.url, "SELECT COUNT(*) AS N FROM master_table").first()[0]
+    assert stored == master.build_master(spark, folder).count()
+
+
+def test_only_a_published_version_is_current(spark, tmp_path):
+    root = str(tmp_path / "out")
+    assert current_version(spark, root) is None
+    done, broken_off = new_version(root), new_version(root)
+    publish(spark, done)
+    assert current_version(spark, root) == done != broken_off
+    publish(spark, broken_off)
+    assert current_version(spark, root) == broken_off
+
+
+def test_second_csv_export_replaces_the_first(spark, data_root, tmp_path):
+    small, root = str(data_root / "sf0.001"), str(tmp_path / "csv")
+    exports.export_csv(spark, str(data_root / "odd"), root)
+    exports.export_csv(spark, small, root)
+    persons = segmentation.customer_rfm(spark, small)
+    assert _rows(read_back_csv(spark, f"{current_version(spark, root)}/rfm", persons)) == _rows(persons)
+
+
+def test_reports_are_written_as_tables_of_their_own(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    stacked = _rows(reports.refresh_report_tables(spark, folder))
+    base = current_version(spark, lasting_dir(spark, "reports", folder))
+    names = ["monthly_revenue", "top_categories", "bottom_categories", "state_revenue", "segments", "payment_types"]
+    assert stacked == sorted((r for n in names for r in _rows(spark.read.parquet(f"{base}/{n}"))), key=str)
+
+
+def test_csv_exports_feed_every_job(spark, data_root, tmp_path):
+    folder, landing, typed = str(data_root / "sf0.001"), tmp_path / "landing", str(tmp_path / "typed")
+    for name in SOURCE_TABLES:
+        read_table(spark, folder, name).write.option("header", True).option("escape", '"').csv(str(landing / f"{name}.csv"))
+    counts = dict(_rows(cleaning.ingest_raw_tables(spark, str(landing), typed, csv=True)))
+    assert counts == {name: read_table(spark, folder, name).count() for name in SOURCE_TABLES}
+    assert _rows(segmentation.customer_rfm(spark, current_version(spark, typed))) == _rows(segmentation.customer_rfm(spark, folder))
+
+
+def test_arrivals_are_handled_once_over_repeated_calls(spark, data_root, tmp_path):
+    folder = str(tmp_path / "tables")
+    shutil.copytree(data_root / "sf0.001", folder)
+    # One arrival made up for the test: a new CSV export in the watched folder.
+    event = pa.table({"event_id": [1], "event_time": pa.array([0], pa.timestamp("ms")), "event_type": ["created"],
+                      "src_path": ["./orders.csv"], "is_directory": [False], "size_bytes": [10]})
+    pq.write_table(event, f"{folder}/landing_files.parquet")
+    db = exports.Database.embedded(str(tmp_path))
+    first = _rows(refresh_on_arrival(spark, folder, db=db))
+    root = f"{lasting_dir(spark, 'watcher', folder)}/refresh"
+    version = current_version(spark, root)
+    assert len(first) == 1 and version
+    assert _rows(refresh_on_arrival(spark, folder, db=db)) == first
+    assert current_version(spark, root) == version
