@@ -18,7 +18,9 @@ are left alone; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +48,9 @@ class PrefixCounter:
                        if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.scores):
             raise ValueError(f"{path} has tokens that run into a following space")
-        self.longest = max(map(len, self.scores))
+        self.longest: dict[str, int] = {}  # last three characters -> length of the longest token that ends so
+        for piece in self.scores:
+            self.longest[piece[-3:]] = max(len(piece), self.longest.get(piece[-3:], 2))
         self.adjacent: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
@@ -71,15 +75,15 @@ class PrefixCounter:
 
     def steps(self, word: str) -> bytes:
         """How the token count changes with each character of a word that starts a text."""
-        last, counts, scores, fits = [""], [0], self.scores, self.fits
+        last, counts, scores, fits, longest = [""], [0], self.scores, self.fits, self.longest.get
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(max(0, end - longest(word[max(0, end - 3):end], 2)), end):
                 token = word[start:end]
                 if (token in scores or start == end - 1) and fits(last[start], token):
                     break
             last.append(token)
             counts.append(counts[start] + (1 if token in scores else len(token.encode())))
-        return np.diff(counts).astype(np.int8).tobytes()
+        return array("b", map(sub, counts[1:], counts)).tobytes()
 
     def prefix_counts(self, text: str | None) -> np.ndarray:
         """Token count of the first 1, 2, ... characters of a text."""
