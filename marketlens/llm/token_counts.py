@@ -73,31 +73,49 @@ class PrefixCounter:
             found = self.adjacent[left, right] = self.merge(left + right) == ([left, right] if left else [right])
         return found
 
-    def steps(self, word: str) -> bytes:
-        """How the token count changes with each character of a word that starts a text."""
+    def learn(self, words: set[str]) -> None:
+        """Remember how the token count changes with each character of words that follow a space.
+
+        In sorted order, a word takes over the table of the characters that it
+        shares with the word before it.
+        """
         last, counts, scores, fits, longest = [""], [0], self.scores, self.fits, self.longest.get
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - longest(word[max(0, end - 3):end], 2)), end):
-                token = word[start:end]
-                if (token in scores or start == end - 1) and fits(last[start], token):
+        before = ""
+        for key in sorted(words):
+            word = SPACE + key
+            shared = 0
+            for one, other in zip(word, before):
+                if one != other:
                     break
-            last.append(token)
-            counts.append(counts[start] + (1 if token in scores else len(token.encode())))
-        return array("b", map(sub, counts[1:], counts)).tobytes()
-
-    def prefix_counts(self, text: str | None) -> np.ndarray:
-        """Token count of the first 1, 2, ... characters of a text."""
-        if not text:
-            return np.empty(0, dtype=np.int32)
-        known, table = self.known, []
-        for word in WORD_STARTS.split(SPACE + text.replace(" ", SPACE))[1:]:
-            steps = known.get(word)
-            if steps is None:
-                if len(known) >= REMEMBERED_WORDS:
-                    known.clear()
-                steps = known[word] = self.steps(SPACE + word)
-            table.append(steps)
-        return np.cumsum(np.frombuffer(b"".join(table), dtype=np.int8), dtype=np.int32)[1:]
+                shared += 1
+            del last[shared + 1:], counts[shared + 1:]
+            for end in range(shared + 1, len(word) + 1):
+                for start in range(max(0, end - longest(word[max(0, end - 3):end], 2)), end):
+                    token = word[start:end]
+                    if (token in scores or start == end - 1) and fits(last[start], token):
+                        break
+                last.append(token)
+                counts.append(counts[start] + (1 if token in scores else len(token.encode())))
+            self.known[key] = array("b", map(sub, counts[1:], counts)).tobytes()
+            before = word
+
+    def prefix_counts(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Token counts of the first 1, 2, ... characters of each text."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        split = [words_of(text) for text in texts]
+        self.learn({word for words in split for word in words}.difference(self.known))
+        get = self.known.__getitem__
+        return [np.cumsum(np.frombuffer(b"".join(map(get, words)), dtype=np.int8), dtype=np.int32)[1:] for words in split]
+
+
+def words_of(text: str | None) -> list[str]:
+    """The words of a text, each without the one space that stands before it; further spaces stay with the word."""
+    if not text:
+        return []
+    if text[0] != " " and "  " not in text and SPACE not in text:
+        return text.split(" ")
+    return WORD_STARTS.split(SPACE + text.replace(" ", SPACE))[1:]
 
 
 @lru_cache(maxsize=2)
@@ -111,7 +129,7 @@ def prefix_token_counts(text: Column, model_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def counts(texts: pa.Array) -> pa.Array:
-        found = [counter(model_file).prefix_counts(t) for t in texts.to_pylist()]
+        found = counter(model_file).prefix_counts(texts.to_pylist())
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, dtype=np.int32), *found])))
 

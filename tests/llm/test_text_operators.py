@@ -75,7 +75,7 @@ def test_every_prefix_count_is_that_of_the_library():
     path = bpe.tokenizer_file(token_counts.MODEL_FILE)
     library, counter = sentencepiece.SentencePieceProcessor(model_file=path), token_counts.counter(path)
     for text in TEXTS.values():
-        counts = counter.prefix_counts(text)
+        counts, = counter.prefix_counts([text])
         assert len(counts) == len(text)
         for end in {*range(1, min(60, len(text) + 1)), len(text)} - {0}:
             assert counts[end - 1] == len(library.encode(text[:end]))
