@@ -32,7 +32,7 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: A word never runs across a space that stands before a visible character.
 CHUNKS = regex.compile(r"(?= \S)(?<!^)")
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 600_000
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -46,7 +46,8 @@ class MergeReplay:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.bytes_to_ids = [ranks[bytes([b])] for b in range(256)]
+        self.bytes_to_ids = np.array([ranks[bytes([b])] for b in range(256)])
+        self.byte_pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)])
         self.merged = {}  # left id and right id -> id (and rank) of the merged token
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
@@ -54,21 +55,24 @@ class MergeReplay:
                 if left is not None and right is not None:
                     self.merged[left << 20 | right] = rank
 
-    def encode(self, words: list[bytes]) -> list[list[int]]:
-        """Token ids of each word."""
-        merged, to_id = self.merged, self.bytes_to_ids
-        token, ends = [-1], []
-        for word in words:
-            whole = self.ranks.get(word)
-            token += [to_id[b] for b in word] if whole is None else [whole]
-            token.append(-1)  # merges with nothing
-            ends.append(len(token) - 1)
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word as little-endian 32-bit integers."""
+        whole = [self.ranks.get(word) for word in words]
+        replayed = iter(self.merge([word for word, rank in zip(words, whole) if rank is None]))
+        return [next(replayed) if rank is None else rank.to_bytes(4, "little") for rank in whole]
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of words that are not tokens themselves."""
+        if not words:
+            return []
+        merged, lengths = self.merged.get, np.fromiter(map(len, words), dtype=np.int64)
+        letters = np.frombuffer(b"".join(words), dtype=np.uint8)
+        places = np.arange(len(letters)) + np.repeat(np.arange(1, len(words) + 1), lengths)
+        laid_out = np.full(len(letters) + len(words) + 1, -1)  # each word between places that merge with nothing
+        laid_out[places] = self.bytes_to_ids[letters]
+        index = self.first_pairs(letters, places)
+        token = laid_out.tolist()
         after, before = list(range(1, len(token) + 1)), list(range(-1, len(token) - 1))
-        index: dict[int, list[int]] = {}
-        for place in range(len(token) - 1):
-            rank = merged.get(token[place] << 20 | token[place + 1])
-            if rank is not None:
-                index.setdefault(rank, []).append(place)
         waiting = list(index)
         heapq.heapify(waiting)
         while waiting:
@@ -76,19 +80,19 @@ class MergeReplay:
             places = sorted(index.pop(rank))
             for done, place in enumerate(places, 1):
                 right = after[place]
-                if token[place] < 0 or merged.get(token[place] << 20 | token[right]) != rank:
+                if merged(token[place] << 20 | token[right]) != rank:
                     continue  # another merge has taken one of the two
                 token[place], token[right] = rank, -2
                 beyond = after[place] = after[right]
                 before[beyond] = place
-                earlier = False
-                for at, pair in ((before[place], token[before[place]] << 20 | rank), (place, rank << 20 | token[beyond])):
-                    new = merged.get(pair)
+                left, earlier = before[place], False
+                for at, new in ((left, merged(token[left] << 20 | rank)), (place, merged(rank << 20 | token[beyond]))):
                     if new is not None:
-                        if new not in index:
-                            index[new] = []
+                        if new in index:
+                            index[new].append(at)
+                        else:
+                            index[new] = [at]
                             heapq.heappush(waiting, new)
-                        index[new].append(at)
                         earlier |= new < rank
                 if earlier and done < len(places):  # that merge goes first
                     if rank not in index:
@@ -96,8 +100,19 @@ class MergeReplay:
                         heapq.heappush(waiting, rank)
                     index[rank] += places[done:]
                     break
-        starts = [1, *(end + 1 for end in ends)]
-        return [[t for t in token[start:end] if t >= 0] for start, end in zip(starts, ends)]
+        left_over = np.array(token)
+        kept = left_over >= 0
+        ids = left_over[kept].astype("<u4").tobytes()
+        ends = 4 * np.cumsum(kept)[np.cumsum(lengths + 1)]
+        return [ids[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+    def first_pairs(self, letters: np.ndarray, places: np.ndarray) -> dict[int, list[int]]:
+        """The inverted index before any merge: rank of each mergeable pair of bytes -> its places."""
+        ranks = self.byte_pairs[letters[:-1], letters[1:]]
+        found = np.flatnonzero((ranks >= 0) & (np.diff(places) == 1))
+        found = found[np.argsort(ranks[found], kind="stable")]
+        distinct, starts = np.unique(ranks[found], return_index=True)
+        return {rank: at.tolist() for rank, at in zip(distinct.tolist(), np.split(places[found], starts[1:]))}
 
 
 class Encoder:
@@ -120,10 +135,9 @@ class Encoder:
     def learn(self, chunks: set[str]) -> None:
         """Encode chunks of text that are not remembered yet."""
         known = self.known
-        parts = {chunk: self.words(chunk) for chunk in chunks}
+        parts = {chunk: [chunk] if chunk.removeprefix(" ").isalpha() else self.words(chunk) for chunk in chunks}
         words = list({w for own in parts.values() for w in own}.difference(known))
-        ids = self.replay.encode([w.encode() for w in words])
-        known.update((w, np.array(i, dtype="<u4").tobytes()) for w, i in zip(words, ids))
+        known.update(zip(words, self.replay.encode([w.encode() for w in words])))
         for chunk, own in parts.items():
             if chunk not in known:
                 known[chunk] = b"".join([known[w] for w in own])
