@@ -202,3 +202,40 @@ def score_with_saved_models(spark: SparkSession, folder: str, models_dir: str |
         model = PipelineModel.load(f"{saved}/{name}")
         rows = ml.prediction_column(model, rows, column, ml.FORESTS[name].kind)
     return data.coded(rows).select(*ml.MODEL_COLUMNS, "churn", "is_test", "churn_pred", "sales_pred", "demand_pred")
+
+
+#: Model scores that a business summary quotes: metric name -> forest and its test metric.
+SUMMARY_SCORES = {
+    "churn_recall": ("train_churn_tuned", "recall"),
+    "sales_r2": ("train_sales_tuned", "r2"),
+    "demand_r2": ("train_demand_tuned", "r2"),
+}
+
+
+def summary_with_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures of a written business summary: revenue, segments, churn and how well the tuned forests do.
+
+    Figures stand in ``value``; scores on test rows, from forests trained on
+    the current tables, in ``model_score``.
+    """
+    data = prepare(spark, folder)
+    scores = []
+    for metric, (name, measure) in SUMMARY_SCORES.items():
+        model = fit(ml.FORESTS[name], data)
+        found = {row["metric"]: row["value"] for row in evaluate(spark, ml.FORESTS[name], model, data).collect()}
+        scores.append(("models", metric, None, found[measure]))
+        release(model)
+    src = prepared.load(spark, folder)
+    persons = notebook_persons(src)
+    revenue = prepared.customer_order_lines(src).agg(
+        F.sum("price").cast("double").alias("total_revenue"), F.avg(F.col("price").cast("double")).alias("avg_order_value"),
+        F.count_distinct("order_id").cast("double").alias("total_orders"))
+    churn = persons.agg(F.count_if(F.col("segment") == "Churned").cast("double").alias("churned_customers"),
+                        F.avg("churn_probability").alias("avg_churn_probability"))
+    segments = persons.groupBy(F.col("segment").alias("metric")).agg(F.count(F.lit(1)).cast("double").alias("value"))
+    figures = [row.unpivot([], row.columns, "metric", "value").withColumn("section", F.lit(section))
+               for section, row in (("revenue", revenue), ("churn", churn))]
+    figures.append(segments.withColumn("section", F.lit("segments")))
+    facts = reduce(DataFrame.unionByName, figures).select(
+        "section", "metric", "value", F.lit(None).cast("double").alias("model_score"))
+    return facts.unionByName(spark.createDataFrame(scores, facts.schema))

@@ -316,3 +316,71 @@ def geolocation_outliers(spark: SparkSession, folder: str, box: tuple[float, flo
     state = F.col("share.geolocation_state")
     return (points.where(outside).alias("points").join(share.alias("share"), F.col("points.geolocation_state").eqNullSafe(state))
             .select("points.*", "state_outside_pct"))
+
+
+def reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose payments do not add up to their lines' prices and freight.
+
+    Repeated records of one line or one payment count once.  Lines and payments
+    are stacked and summed per order, which finds orders that only one side has.
+    """
+    src = prepared.load(spark, folder, "order_lines", "order_payments")
+    value = F.col("price") + F.coalesce(F.col("freight_value"), F.lit(0).cast("decimal(12,2)"))
+    lines = src["order_lines"].groupBy("order_id", "order_item_id").agg(F.max(value).alias("ordered"))
+    payments = src["order_payments"].groupBy("order_id", "payment_sequential").agg(F.max("payment_value").alias("paid"))
+    both = lines.select("order_id", "ordered", F.lit(True).alias("is_line")).unionByName(
+        payments.select("order_id", "paid", F.lit(False).alias("is_line")), allowMissingColumns=True)
+
+    def total(column: str):
+        return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(22,2)")
+
+    orders = both.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        total("ordered").alias("ordered_total"), total("paid").alias("paid_total"),
+        F.bool_or("is_line").alias("has_lines"), F.bool_or(~F.col("is_line")).alias("has_payments"))
+    difference = F.col("difference")
+    problem = (F.when(~F.col("has_lines"), "no lines").when(~F.col("has_payments"), "no payment")
+               .when(difference < 0, "underpaid").when(difference > 0, "overpaid"))
+    return (orders.withColumn("difference", (F.col("paid_total") - F.col("ordered_total")).cast("decimal(22,2)"))
+            .select("order_id", "ordered_total", "paid_total", "difference", problem.alias("problem"))
+            .where(F.col("problem").isNotNull()))
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def _full_prefix(prefix: str):
+    """A zip prefix with the leading zeros that some exports lose."""
+    return F.when(F.length(prefix) < 5, F.lpad(prefix, 5, "0")).otherwise(F.col(prefix))
+
+
+def freight_by_distance(spark: SparkSession, folder: str, band_km: int = 100,
+                        box: tuple[float, float, float, float] = COUNTRY_BOX) -> DataFrame:
+    """Lines, mean freight and mean delivery days per band of distance between seller and buyer.
+
+    A zip prefix lies at the mean of its distinct points inside the country;
+    lines of which one end has no such point share the null band.
+    """
+    src = prepared.load(spark, folder, "shop_orders", "order_lines", "buyers", "sellers", "geolocation")
+    south, north, west, east = box
+    places = (prepared.dedupe_geolocation(src["geolocation"])
+              .where(F.col("geolocation_lat").between(south, north) & F.col("geolocation_lng").between(west, east))
+              .groupBy(_full_prefix("geolocation_zip_code_prefix").alias("prefix"))
+              .agg(F.radians(F.avg("geolocation_lat")).alias("lat"), F.radians(F.avg("geolocation_lng")).alias("lng")))
+
+    def placed(table: str, key: str, prefix: str, end: str) -> DataFrame:
+        position = places.select(F.col("prefix"), F.col("lat").alias(f"{end}_lat"), F.col("lng").alias(f"{end}_lng"))
+        return (src[table].select(key, _full_prefix(prefix).alias("prefix")).join(position, "prefix", "left").drop("prefix"))
+
+    orders = (prepared.clean_orders(src["shop_orders"])
+              .select("order_id", "customer_id",
+                      elapsed_days("order_purchase_timestamp", "order_delivered_customer_date").alias("days"))
+              .join(placed("buyers", "customer_id", "customer_zip_code_prefix", "buyer"), "customer_id"))
+    lines = (prepared.clean_order_lines(src["order_lines"]).select("order_id", "seller_id", "freight_value")
+             .join(placed("sellers", "seller_id", "seller_zip_code_prefix", "seller"), "seller_id"))
+    half_chord = (F.pow(F.sin((F.col("buyer_lat") - F.col("seller_lat")) / 2), 2)
+                  + F.cos("buyer_lat") * F.cos("seller_lat") * F.pow(F.sin((F.col("buyer_lng") - F.col("seller_lng")) / 2), 2))
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(half_chord))
+    return (orders.join(lines, "order_id")
+            .groupBy((F.floor(distance / band_km) * band_km).cast("int").alias("distance_km"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.avg(F.col("freight_value").cast("double")).alias("avg_freight"),
+                 F.avg(F.col("days").cast("double")).alias("avg_delivery_days")))

@@ -1,10 +1,11 @@
 """Reports on small made-up tables with results worked out by hand."""
 
 import datetime as dt
+from decimal import Decimal
 
 from marketlens.operators import ml
 from marketlens.plans import reports
-from marketlens.sources.schemas import BUYERS, GEOLOCATION, SHOP_ORDERS
+from marketlens.sources.schemas import BUYERS, GEOLOCATION, ORDER_LINES, ORDER_PAYMENTS, SELLERS, SHOP_ORDERS
 
 
 def test_repeat_buyers(spark, tmp_path):
@@ -30,6 +31,37 @@ def test_points_outside_the_country(spark, tmp_path):
     assert rows == [("2", 50.0), ("4", 100.0)]
 
 
+def line(order, number, price, freight, seller="s"):
+    return order, number, "p", seller, None, Decimal(price), None if freight is None else Decimal(freight)
+
+
+def test_payments_that_do_not_add_up(spark, tmp_path):
+    lines = [line("even", 1, "10.00", "1.50"), line("even", 1, "10.00", "1.50"), line("even", 2, "5.00", None),
+             line("under", 1, "10.00", "2.00"), line("over", 1, "3.00", "0.00"), line("unpaid", 1, "0.00", "0.00")]
+    paid = [("even", 1, "10.00"), ("even", 2, "6.50"), ("even", 2, "6.50"), ("under", 1, "11.99"), ("over", 1, "4.00"), ("lost", 1, "7.00")]
+    spark.createDataFrame(lines, ORDER_LINES).write.parquet(f"{tmp_path}/order_lines.parquet")
+    spark.createDataFrame([(o, n, "voucher", 1, Decimal(v)) for o, n, v in paid], ORDER_PAYMENTS).write.parquet(f"{tmp_path}/order_payments.parquet")
+    rows = {r.order_id: (r.problem, str(r.difference)) for r in reports.reconcile_payments(spark, str(tmp_path)).collect()}
+    assert rows == {"under": ("underpaid", "-0.01"), "over": ("overpaid", "1.00"), "unpaid": ("no payment", "0.00"), "lost": ("no lines", "7.00")}
+
+
+def test_freight_by_distance(spark, tmp_path):
+    bought = dt.datetime(2018, 1, 1)
+    orders = [(o, c, "delivered", bought, bought, None, bought + dt.timedelta(days=d), bought) for o, c, d in (("o1", "near", 2), ("o2", "far", 5), ("o3", "nowhere", 9))]
+    tables = {
+        "shop_orders": (orders, SHOP_ORDERS),
+        "order_lines": ([line("o1", 1, "10.00", "1.00"), line("o1", 2, "10.00", "2.00"), line("o2", 1, "10.00", "8.00"), line("o3", 1, "10.00", None)], ORDER_LINES),
+        "buyers": ([("near", "a", "1000", "x", "SP"), ("far", "b", "02000", "y", "SP"), ("nowhere", "c", "03000", "z", "SP")], BUYERS),
+        "sellers": ([("s", "01000", "x", "SP")], SELLERS),
+        # one degree of latitude is 111.19 km; the point in the north Atlantic does not count
+        "geolocation": ([("01000", -20.0, -45.0, "x", "SP"), ("2000", -23.0, -45.0, "y", "SP"), ("02000", 40.0, -45.0, "y", "SP")], GEOLOCATION),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {r.distance_km: tuple(r)[1:] for r in reports.freight_by_distance(spark, str(tmp_path)).collect()}
+    assert found == {0: (2, 1.5, 2.0), 300: (1, 8.0, 5.0), None: (1, None, 9.0)}
+
+
 def test_forests_are_bounded_by_their_settings():
     for spec in ml.FORESTS.values():
         forest = ml.forest_estimator(spec)
