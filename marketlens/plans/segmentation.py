@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import aggregates as agg
 from ..operators import joins, rfm
@@ -62,3 +63,24 @@ def order_frequency_histogram(spark: SparkSession, folder: str, bins: int = 10)
     """Ten equal-width bins of orders per person with the persons in each, empty bins included."""
     per_person = _approved_orders_per_person(spark, folder)
     return histogram(per_person, "orders", bins).withColumnRenamed("count", "persons")
+
+
+def segment_migration(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    """Persons per pair of segments, ``days`` days ago and now, and what they have bought since.
+
+    The earlier segments come from the purchases up to then, scored among the
+    persons of that time; who had not bought by then was ``New``.
+    """
+    rows = prepared.customer_order_lines(prepared.load(spark, folder, "shop_orders", "order_lines", "buyers"))
+    bought = F.col("order_purchase_timestamp")
+    cutoff = rows.agg((F.max(bought) - F.make_dt_interval(F.lit(days))).alias("cutoff"))
+    dated = rows.join(cutoff, F.lit(True))
+    before = persons_from(dated.where(bought <= F.col("cutoff")).select(rows.columns))
+    since = (dated.where(bought > F.col("cutoff")).groupBy("customer_unique_id")
+             .agg(F.sum("price").alias("spent"), F.lit(1).alias("bought")))
+    persons = (persons_from(rows).select("customer_unique_id", F.col("segment").alias("segment_now"))
+               .join(before.select("customer_unique_id", F.col("segment").alias("segment_before")), "customer_unique_id", "left")
+               .join(since, "customer_unique_id", "left"))
+    return (persons.groupBy(F.coalesce("segment_before", F.lit("New")).alias("segment_before"), "segment_now")
+            .agg(F.count(F.lit(1)).alias("persons"), F.count("bought").alias("buyers_since"),
+                 F.coalesce(F.sum("spent"), F.lit(0)).cast("decimal(22,2)").alias("revenue_since")))
