@@ -36,7 +36,7 @@ def rules() -> list[tuple[str, str, int, str]]:
         for line in lines.strip().splitlines():
             label, keyword, *patterns = line.split(" | ")
             found += [(label, keyword, priority, pattern)
-                      for priority, column in zip((GRANT, IDENTIFIER, NAME), patterns) for pattern in column.split(";")]
+                      for priority, column in zip((GRANT, IDENTIFIER, NAME), patterns) for pattern in column.split(";") if pattern]
     return found
 
 

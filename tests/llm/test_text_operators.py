@@ -1,6 +1,7 @@
 """Operators on documents, on small made-up texts, against plain versions of the same thing."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -191,6 +192,30 @@ def test_license_phrases_and_suppression(spark, folder):
     assert {row.label for row in licenses.detect_licenses(spark.createDataFrame(text, SCHEMA)).collect()} == {"lgpl"}
 
 
+def shortest_matches(pattern: str) -> set[str]:
+    """Texts that a license pattern matches, one for each choice it leaves, without its optional parts."""
+    plain = re.sub(r"\(\?:[^()]*\)\?|\\d\*|\.\{0,\d+\}", "", pattern).replace("[sc]", "s").replace(r"\d", "1").replace(r"\w+", "x")
+    parts = re.split(r"\(\?:([^()]*)\)", re.sub(r"[^)]\?(?!:)", "", plain))
+    return {"".join(choice) for choice in itertools.product(*[part.split("|") for part in parts])}
+
+
+def test_every_license_pattern_is_tried_on_the_texts_it_matches():
+    for label, keyword, _, pattern in licenses.rules():
+        for text in shortest_matches(pattern):
+            assert re.fullmatch(pattern, text), (pattern, text)
+            assert keyword in text and re.search(licenses.GATE, text), (label, keyword, text)
+
+
+def test_licenses_named_only_by_an_identifier_or_link(spark):
+    marks = {"SPDX-License-Identifier: MS-PL": "ms-pl", "SPDX-License-Identifier: SSPL-1.0": "sspl-1", "SPDX-License-Identifier: BUSL-1.1": "busl-1.1",
+             "see https://www.gnu.org/licenses/gpl-3.0.html": "gpl-3", "released under the Apache terms": "apache-2"}  # made-up texts
+    rows = [(i, text, None, None, None) for i, text in enumerate(marks)]
+    found = defaultdict(set)
+    for row in licenses.detect_licenses(spark.createDataFrame(rows, SCHEMA)).collect():
+        found[row.doc_id].add(row.label)
+    assert all(label in found[i] for i, label in enumerate(marks.values())), found
+
+
 def test_language_accuracy_on_held_out_documents(spark, data_root):
     found = language_id.identify_languages(spark, str(data_root / "sf0.01"))
     truth = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet")).select("doc_id", "lang")
