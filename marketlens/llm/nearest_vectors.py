@@ -3,11 +3,13 @@
 Vectors get one more coordinate that gives them all the same norm, which turns
 the largest inner product into the smallest distance.  A bounded, hash-chosen
 sample is halved again and again into equally full cells, whose means are the
-centroids of the posting lists.  Centroids are searched through a neighbour
-graph held in memory.  A vector is stored in its nearest list and in others
-that are nearly as near, so that boundaries are covered from both sides, and a
-query reads the lists whose distance is within a ratio of the nearest one's.
-Long lists are split into blocks; each block is one matrix product.
+centroids of the posting lists.  A vector is stored in its nearest list and in
+others that are nearly as near, so that boundaries are covered from both sides;
+these are found through a neighbour graph held in memory.  A query reads all
+lists whose distance is within a ratio of the nearest one's, however many there
+are, and is compared with every centroid for that.  Neighbouring lists stand on
+one shelf, so that a query that reads many of them is sent there once.  Long
+shelves are split into blocks; each block is one matrix product.
 
 Equal vectors are indexed once, with as many of their ids as a result can
 hold, so a vector that makes up much of the table costs no more than others.
@@ -30,10 +32,10 @@ from marketlens.llm.common import prepare_workers, read_table
 from marketlens.session import shared_dir
 
 SAMPLE_VECTORS, SAMPLE_PER_LIST, VECTORS_PER_LIST = 20_000, 8, 200
-BLOCK_VECTORS = 4096
+SHELF_LISTS, BLOCK_VECTORS = 32, 16_384
 GRAPH_NEIGHBOURS, SPARE_BEAM = 16, 16
 STORE_RATIO, STORE_LISTS = 1.05, 4
-SEARCH_RATIO, SEARCH_LISTS = 1.12, 96
+SEARCH_RATIO = 1.2
 NEIGHBOURS, QUERY_EVERY = 20, 20
 
 
@@ -72,6 +74,18 @@ class ListIndex:
             found.append(moved[row, at])
         return np.concatenate(rows or [np.empty(0, np.int64)]), np.concatenate(found or [np.empty(0, np.int64)])
 
+    def within(self, points: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers and lists: for each point all lists within ``ratio`` of the nearest distance."""
+        squares = (self.centroids ** 2).sum(axis=1)
+        rows, found = [], []
+        for first in range(0, len(points), 512):
+            part = points[first:first + 512]
+            away = np.sqrt(np.maximum(0, (part ** 2).sum(axis=1)[:, None] + squares - 2 * part @ self.centroids.T))
+            row, at = np.nonzero(away <= ratio * away.min(axis=1)[:, None] + 1e-6)
+            rows.append(row + first)
+            found.append(at)
+        return np.concatenate(rows or [np.empty(0, np.int64)]), np.concatenate(found or [np.empty(0, np.int64)])
+
 
 def build_lists(sample: np.ndarray, norm: float, lists: int) -> ListIndex:
     """Halve the sample into about ``lists`` equally full cells and link each mean to its nearest others."""
@@ -102,15 +116,17 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.asarray(column.flatten(), dtype=np.float64).reshape(len(column), -1) if len(column) else np.empty((0, 0))
 
 
-def lists_of(vector: Column, index: ListIndex, stored: bool) -> Column:
-    """The posting lists that store a vector, or that a query for it reads."""
+def shelves_of(vector: Column, index: ListIndex, stored: bool) -> Column:
+    """The shelves with the posting lists that store a vector, or that a query for it reads."""
 
     @F.arrow_udf("array<int>")
     def choose(vectors: pa.Array) -> pa.Array:
-        limits = (STORE_LISTS, STORE_RATIO) if stored else (SEARCH_LISTS, SEARCH_RATIO)
-        rows, lists = index.nearest(index.lift(matrix(vectors), stored), *limits)
+        points = index.lift(matrix(vectors), stored)
+        rows, lists = index.nearest(points, STORE_LISTS, STORE_RATIO) if stored else index.within(points, SEARCH_RATIO)
+        shelves = len(index.centroids) // SHELF_LISTS + 1
+        rows, own = np.divmod(np.unique(rows * shelves + lists // SHELF_LISTS), shelves)
         ends = np.r_[0, np.cumsum(np.bincount(rows, minlength=len(vectors)))]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(lists, pa.int32()))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(own, pa.int32()))
 
     return choose(vector)
 
@@ -158,16 +174,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
     lists = min(count // VECTORS_PER_LIST, len(sample) // SAMPLE_PER_LIST) + 1
     index = build_lists(matrix(sample["embedding"]), norm or 0.0, lists) if len(sample) else ListIndex(np.zeros((1, 1)), np.zeros((1, 1), int), 0.0)
 
-    stored = distinct.select("vec_id", "embedding", F.explode(lists_of(F.col("embedding"), index, stored=True)).alias("list"))
-    blocks = stored.groupBy("list").count().select("list", F.ceil(F.col("count") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    stored = stored.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
+    stored = distinct.select("vec_id", "embedding", F.explode(shelves_of(F.col("embedding"), index, stored=True)).alias("shelf"))
+    blocks = stored.groupBy("shelf").count().select("shelf", F.ceil(F.col("count") / BLOCK_VECTORS).cast("int").alias("blocks"))
+    stored = stored.join(blocks, "shelf").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
     asked = everything.join(queries.select("vec_id").distinct(), "vec_id").join(
         distinct.select("embedding", F.col("vec_id").alias("same_as")), "embedding").select("vec_id", "same_as")
     probes = (distinct.join(asked.select(F.col("same_as").alias("vec_id")).distinct(), "vec_id")
-              .select("vec_id", "embedding", F.explode(lists_of(F.col("embedding"), index, stored=False)).alias("list"))
-              .join(blocks, "list").select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
-    found = (probes.select("list", "block", "vec_id", "embedding").groupBy("list", "block")
-             .cogroup(stored.select("list", "block", F.col("vec_id").alias("near"), F.col("embedding").alias("vector")).groupBy("list", "block"))
+              .select("vec_id", "embedding", F.explode(shelves_of(F.col("embedding"), index, stored=False)).alias("shelf"))
+              .join(blocks, "shelf").select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
+    found = (probes.select("shelf", "block", "vec_id", "embedding").groupBy("shelf", "block")
+             .cogroup(stored.select("shelf", "block", F.col("vec_id").alias("near"), F.col("embedding").alias("vector")).groupBy("shelf", "block"))
              .applyInArrow(lambda key, left, right: best_in_block(key, left, right, keep), "query long, near long, score double"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "near")
     near = (found.groupBy("query", "near").agg(F.max("score").alias("score")).withColumn("nth", F.row_number().over(best))

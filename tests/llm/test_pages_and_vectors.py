@@ -53,6 +53,19 @@ def test_nearest_vectors_recall_and_ties(spark, tmp_path):
     assert hits / (20 * len(found)) >= 0.9
 
 
+def test_recall_with_a_thousand_lists(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "VECTORS_PER_LIST", 20)
+    matrix = np.random.default_rng(5).normal(size=(20_000, 64))
+    matrix = (matrix / np.linalg.norm(matrix, axis=1)[:, None]).astype(np.float32)
+    found = {}
+    for row in nearest_vectors.search_embeddings(spark, vectors(spark, [(i, v, "x") for i, v in enumerate(matrix.tolist())], tmp_path)).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    scores = matrix[::20] @ matrix.T
+    scores[np.arange(1000), np.arange(0, 20_000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(found[20 * i] & set(own)) / 20 for i, own in enumerate(best.tolist())]) >= 0.98
+
+
 @pytest.mark.parametrize("rows", [[], [(20, [1.0, 0.0], "x")], [(20, [1.0, 0.0], "x"), (21, [0.5, 0.5], "x")]])
 def test_few_vectors(spark, tmp_path, rows):
     found = nearest_vectors.search_embeddings(spark, vectors(spark, rows, tmp_path)).select(F.col("vec_id")).collect()
