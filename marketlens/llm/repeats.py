@@ -13,6 +13,10 @@ both.  Consecutive passages with one anchor form a region.
    are the maximal repeats, given with all their occurrences.
 4. Each document removes what its passages share with smaller ids.
 
+Anchors that a sample of the documents shows to be crowded would fill a task.
+Their regions are spread instead: Spark finds the smallest id of each distinct
+region and then of each distinct passage, and joins these back to the regions.
+
 Anchors and regions are dealt out by hash in a few parts for each of Spark's
 shuffle partitions, and travel as compressed Arrow tables, which takes a
 fraction of the space that rows would.
@@ -33,12 +37,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import prepare_workers, read_table
+from marketlens.session import new_run_dir
 
 PASSAGE, ANCHOR = 50, 20
 MARGIN = PASSAGE - ANCHOR
 FACTOR = 0x9E3779B97F4A7C15
 SCAN_REGIONS, BLOCK_SUFFIXES = 10_000, 20_000
 PARTS_PER_PARTITION = 4
+#: Anchors with more regions are crowded; they are looked for in one of so many documents.
+CROWDED_REGIONS, SAMPLED_ONE_IN = 50_000, 1000
 
 
 def regions(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,10 +111,10 @@ def dealt(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], names=["part", "packed"])
 
 
-def name_anchors(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """The anchors of a batch of documents, as steps from one to the next, with the document that has them."""
+def name_anchors(batches: Iterator[pa.RecordBatch], parts: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The anchors of a batch of documents but the crowded ones, as steps from one to the next, with the document that has them."""
     for batch in batches:
-        found = [np.unique(regions((text or "").encode("utf-8", "replace"))[0]) for text in batch[1].to_pylist()]
+        found = [np.setdiff1d(regions((text or "").encode("utf-8", "replace"))[0], crowded) for text in batch[1].to_pylist()]
         anchors = np.concatenate([np.empty(0, dtype=np.uint64), *found])
         docs = np.repeat(np.asarray(batch[0], dtype=np.int64), [len(f) for f in found])
         order = np.argsort(anchors, kind="stable")
@@ -316,18 +323,68 @@ def cut(text: Column, spans: Column, as_text: bool = False) -> Column:
     return of(text, spans)
 
 
+def crowded_anchors(texts: DataFrame) -> np.ndarray:
+    """Anchors that have more than about ``CROWDED_REGIONS`` regions, judged by a hash-chosen sample."""
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [regions((text or "").encode("utf-8", "replace"))[0] for text in batch[0].to_pylist()]
+            yield pa.record_batch([np.concatenate([np.empty(0, dtype=np.uint64), *found]).view(np.int64)], names=["anchor"])
+
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED_ONE_IN)) == 0).select("text")
+    counts = sample.mapInArrow(anchors, "anchor long").groupBy("anchor").count()
+    many = counts.where(F.col("count") >= max(2, CROWDED_REGIONS // (2 * SAMPLED_ONE_IN))).select("anchor").toArrow()
+    return many["anchor"].to_numpy().view(np.uint64)
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """The same rows, read back from shared files, so that Spark can split joins with keys that very many have."""
+    path = new_run_dir(rows.sparkSession, "passages")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def crowded_spans(texts: DataFrame, crowded: np.ndarray) -> DataFrame:
+    """Spans of documents that repeat what a smaller id has, found in the regions of crowded anchors."""
+
+    def give(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
+                text = (text or "").encode("utf-8", "replace")
+                anchors, starts, sizes = regions(text)
+                keep = np.isin(anchors, crowded)
+                rows += [(doc_id, start, text[start:start + size + PASSAGE - 1]) for start, size in zip(starts[keep].tolist(), sizes[keep].tolist())]
+            columns = list(zip(*rows)) or [()] * 3
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], names=["doc_id", "start", "bytes"])
+
+    given = texts.mapInArrow(give, "doc_id long, start long, bytes binary")
+    places = F.sequence(F.lit(1), F.octet_length("bytes") - (PASSAGE - 1))
+    passages = given.groupBy("bytes").agg(F.min("doc_id").alias("first")).select(
+        "bytes", "first", F.posexplode(F.transform(places, lambda at: F.substring(F.col("bytes"), at, F.lit(PASSAGE)))).alias("at", "passage"))
+    least = written(passages.groupBy("passage").agg(F.min("first").alias("least")))
+    known = written(passages.join(least, "passage").groupBy("bytes").agg(F.collect_list(F.struct("at", "least")).alias("passages")))
+    repeated = F.filter("passages", lambda passage: passage.least < F.col("doc_id"))
+    return given.join(known, "bytes").select("doc_id", "start", F.explode(repeated).alias("passage")).select(
+        "doc_id", (F.col("start") + F.col("passage.at")).alias("start"), (F.col("start") + F.col("passage.at") + PASSAGE).alias("end"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Per document with any: the spans that it shares with smaller ids (``spans``, in bytes; they may overlap)."""
     parts = PARTS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", "text")
-    named = texts.where("doc_id is not null").mapInArrow(lambda batches: name_anchors(batches, parts), "part int, packed binary")
+    with_id = texts.where("doc_id is not null")
+    crowded = crowded_anchors(with_id)
+    named = with_id.mapInArrow(lambda batches: name_anchors(batches, parts, crowded), "part int, packed binary")
     wanted = (named.groupBy("part").applyInArrow(shared_anchors, "doc_id long, anchor long")
               .groupBy(F.col("doc_id").alias("wanted_by")).agg(F.collect_list("anchor").alias("anchors")))
     # a left join, like the one that removes the spans, so that Spark shuffles the texts once for both
     given = texts.join(wanted, texts["doc_id"] == wanted["wanted_by"], "left").select("doc_id", "text", "anchors")
-    return (given.mapInArrow(lambda batches: give_regions(batches, parts), "part int, packed binary")
-            .groupBy("part").applyInArrow(scan_regions, "doc_id long, start long, end long")
-            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    spans = (given.mapInArrow(lambda batches: give_regions(batches, parts), "part int, packed binary")
+             .groupBy("part").applyInArrow(scan_regions, "doc_id long, start long, end long"))
+    if len(crowded):
+        spans = spans.union(crowded_spans(with_id, crowded))
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:

@@ -156,7 +156,11 @@ def test_links_across_blocks_are_counted_once(spark, docs, monkeypatch):
     assert {(row.class_id, row.n_links) for row in rows} == {(0, 29)}
 
 
-def test_repeated_passages_match_a_scan_of_all_windows(spark, folder):
+@pytest.mark.parametrize("crowded", [None, 2, 8])
+def test_repeated_passages_match_a_scan_of_all_windows(spark, folder, monkeypatch, crowded):
+    if crowded:  # few regions make an anchor crowded, and all documents are looked at
+        monkeypatch.setattr(repeats, "CROWDED_REGIONS", crowded)
+        monkeypatch.setattr(repeats, "SAMPLED_ONE_IN", 1)
     first = {}
     for doc, text in sorted(TEXTS.items()):
         data = text.encode()
