@@ -19,9 +19,12 @@ from marketlens.session import new_run_dir, shared_dir
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language; texts that are null or have no letter go."""
+    """Documents in a known language, or in any if none could be learned; texts that are null or have no letter go."""
     prepare_workers(spark)
-    found = language_id.language_of(F.col("text"), language_id.train(docs))
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(language_id.has_letters(F.col("text")))
+    found = language_id.language_of(F.col("text"), model)
     return docs.where(found["lang"] != language_id.UNKNOWN)
 
 

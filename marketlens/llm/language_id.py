@@ -119,6 +119,16 @@ def language_of(text: Column, model: KernelModel) -> Column:
     return predict(text)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; a null text has none."""
+
+    @F.arrow_udf("boolean")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(text and LETTER.search(text)) for text in texts.to_pylist()], pa.bool_())
+
+    return of(text)
+
+
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language and score of every document, with the rows held out from training marked."""
     prepare_workers(spark)

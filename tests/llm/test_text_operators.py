@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marketlens.llm import bpe, exact_dedup, language_id, licenses, near_dedup, packing, repeats, token_counts
 from marketlens.llm.common import prepare_workers
 from marketlens.session import new_run_dir, shared_dir
@@ -233,6 +234,11 @@ def test_texts_without_letters_have_no_language(spark, folder):
         assert (rows[doc] == "und") == (not any(map(str.isalpha, text)))
 
 
+def test_unlabelled_documents_stay_in_the_corpus(spark, docs):
+    kept = corpus_pipeline.keep_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").collect()
+    assert {row.doc_id for row in kept} == {doc for doc, text in TEXTS.items() if any(map(str.isalpha, text))}
+
+
 @pytest.mark.parametrize("job", [bpe.round_trip, token_counts.count_document_tokens, packing.pack_corpus, exact_dedup.dedup_documents,
                                  near_dedup.find_near_duplicates, repeats.remove_repeats, licenses.scan_licenses, language_id.identify_languages])
 def test_an_empty_table_gives_an_empty_result(spark, empty, job):
