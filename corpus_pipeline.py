@@ -29,10 +29,12 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts, the one with the largest id."""
+    """One document of each group of equal texts, the one with the largest id, and once if its row is repeated."""
     prepare_workers(spark)
     copies = exact_dedup.find_copies(docs, new_run_dir(spark, "text-index")).where("not kept")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    plain, _ = exact_dedup.text_columns(F.col("text"))
+    return left.withColumn("digest of text", F.sha2(plain, 256)).dropDuplicates(["doc_id", "digest of text"]).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

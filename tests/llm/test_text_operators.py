@@ -239,6 +239,13 @@ def test_unlabelled_documents_stay_in_the_corpus(spark, docs):
     assert {row.doc_id for row in kept} == {doc for doc, text in TEXTS.items() if any(map(str.isalpha, text))}
 
 
+def test_rows_loaded_twice_stay_once(spark, docs):
+    once = corpus_pipeline.drop_copies(spark, docs, "").collect()
+    twice = corpus_pipeline.drop_copies(spark, docs.union(docs), "").collect()
+    assert sorted(row.doc_id for row in twice) == sorted(row.doc_id for row in once)
+    assert {row.doc_id: row.text for row in twice} == {row.doc_id: row.text for row in once}
+
+
 @pytest.mark.parametrize("job", [bpe.round_trip, token_counts.count_document_tokens, packing.pack_corpus, exact_dedup.dedup_documents,
                                  near_dedup.find_near_duplicates, repeats.remove_repeats, licenses.scan_licenses, language_id.identify_languages])
 def test_an_empty_table_gives_an_empty_result(spark, empty, job):
