@@ -1,12 +1,12 @@
-"""Near-duplicate texts: a MinHash LSH forest with exact verification.
+"""Near-duplicate texts: banded MinHash with exact verification.
 
 Texts are sets of five-word shingles; two texts are linked when the Jaccard
 similarity of their sets is 0.8 or more.
 
 1. Documents with equal sets are one text with a size.  Each text gets a
-   MinHash signature, cut into the trees of a forest.  From the longest prefix
-   on, prefixes are shortened until a linked pair meets in some tree with the
-   target recall; texts with a common prefix stand in one node of that tree.
+   MinHash signature, cut into bands of one length: the longest with which a
+   pair at the limit of similarity still agrees in some band with the target
+   recall.  Texts that agree in a band stand in one node of it.
 2. A node is named by its smallest text, its hub.  The texts of a hub are
    compared with each other exactly, in blocks of bounded size, by products of
    presence matrices.  A pair that meets under several hubs counts under the
@@ -34,17 +34,17 @@ from marketlens.llm.common import prepare_workers, read_table
 from marketlens.session import shared_dir
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
-TREES, LONGEST_PREFIX, RECALL = 20, 8, 0.999
+BANDS, LONGEST_BAND, RECALL = 20, 8, 0.999
 BLOCK_TEXTS = 512
 #: A-Z in lower case; everything in ASCII that is neither letter nor digit as a space.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or 48 <= b <= 57 or b >= 128 else 32 for b in range(256))
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """The longest prefix with which a pair of that similarity still meets often enough."""
-    for length in range(LONGEST_PREFIX, 1, -1):
-        if 1 - (1 - similarity ** length) ** TREES >= recall:
+def band_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
+    """The longest band in which a pair of that similarity still agrees often enough."""
+    for length in range(LONGEST_BAND, 1, -1):
+        if 1 - (1 - similarity ** length) ** BANDS >= recall:
             return length
     return 1
 
@@ -73,8 +73,8 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def signature(grams: np.ndarray, length: int) -> np.ndarray:
-    """For each tree, a hash of the first ``length`` values of its MinHash signature."""
-    seeds = mix(np.arange(1, TREES * length + 1, dtype=np.uint64) * FACTOR)
+    """For each band, a hash of its ``length`` MinHash values."""
+    seeds = mix(np.arange(1, BANDS * length + 1, dtype=np.uint64) * FACTOR)
     lowest = np.full(len(seeds), np.iinfo(np.uint64).max)
     for first in range(0, len(grams), 2048):
         part = grams[first:first + 2048, None] ^ seeds
@@ -82,15 +82,15 @@ def signature(grams: np.ndarray, length: int) -> np.ndarray:
         part ^= part >> np.uint64(32)
         part *= FACTOR
         np.minimum(lowest, part.min(axis=0), out=lowest)
-    prefix = np.zeros(TREES, dtype=np.uint64)
-    for value in lowest.reshape(TREES, length).T:
-        prefix = mix(prefix * FACTOR + value)
-    return prefix
+    bands = np.zeros(BANDS, dtype=np.uint64)
+    for value in lowest.reshape(BANDS, length).T:
+        bands = mix(bands * FACTOR + value)
+    return bands
 
 
 def sketch(text: Column) -> Column:
-    """Struct of a digest of the shingle set (null if empty) and the text's node in each tree."""
-    length = prefix_length()
+    """Struct of a digest of the shingle set (null if empty) and the text's node in each band."""
+    length = band_length()
 
     @F.arrow_udf("struct<same: binary, nodes: array<long>>")
     def of(texts: pa.Array) -> pa.Array:
@@ -202,9 +202,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = docs.select("doc_id", sketch(F.col("text")).alias("s")).select("doc_id", "s.same", "s.nodes").checkpoint()
     texts = sketches.where("same is not null").groupBy("same").agg(
         F.min("doc_id").alias("text_id"), F.count("*").alias("size"), F.first("nodes").alias("nodes"))
-    standing = texts.select("text_id", "size", F.posexplode("nodes").alias("tree", "node"))
-    hubs = standing.groupBy("tree", "node").agg(F.min("text_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = standing.join(hubs, ["tree", "node"]).groupBy("text_id", "size").agg(F.collect_set("hub").alias("hubs")).checkpoint()
+    standing = texts.select("text_id", "size", F.posexplode("nodes").alias("band", "node"))
+    hubs = standing.groupBy("band", "node").agg(F.min("text_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = standing.join(hubs, ["band", "node"]).groupBy("text_id", "size").agg(F.collect_set("hub").alias("hubs")).checkpoint()
     blocks = members.select(F.explode("hubs").alias("hub")).groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
 
     own = F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")
