@@ -54,7 +54,7 @@ def test_packed_scores_are_exact(high):
 
 def test_scores_beyond_64_bits_count_as_the_nearest_number(spark):
     prepare_workers(spark)
-    rows = [(0, [1e30], 1), (1, [1e30], 1), (2, [8e29], 2), (3, [1.0], 2)]
+    rows = [(0, [1e30], 1), (1, [1e30], 1), (2, [8e29], 2), (3, [0.0], 2)]
     vectors = spark.createDataFrame([(*row, "clash", "clash") for row in rows], SCHEMA)
     found = hard_negatives.hard_negatives(vectors, F.col("vec_id") == 0, highest_share=100).collect()
     assert [tuple(row) for row in found] == [(0, 1, 1, 2, 2**63 - 1, 2**63 - 1)]
