@@ -14,11 +14,11 @@ column function: other columns of the table are neither used nor changed.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ from marketlens.llm.common import prepare_workers, read_table
 
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE, LANDMARKS_PER_LANGUAGE, RIDGE = 400, 32, 1e-3
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: Bytes that are no letters, as spaces; upper case A-Z is lower case.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 

@@ -60,6 +60,7 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
     lengths = F.transform("found", lambda match, at: F.struct(
         (spaces(F.get("between", at)) - (at > 0).cast("int")).alias("before"), (spaces(match) + 1).alias("length")))
     placed = matches.select("doc_id", "text_key", "rule", F.posexplode(lengths).alias("nth", "match")).repartition("doc_id", "text_key")
+    placed = placed.dropDuplicates(["doc_id", "text_key", "rule", "nth"])  # of repeated rows
     along = Window.partitionBy("doc_id", "text_key", "rule").orderBy("nth")
     found = placed.withColumn("end", F.sum(F.col("match.before") + F.col("match.length")).over(along)).select(
         "doc_id", "text_key", "rule.label", "rule.priority", (F.col("end") - F.col("match.length")).alias("start"), "end")

@@ -15,8 +15,9 @@ beforehand: navigation, adverts, forms, comments and the like have importance
 repeat it.  Where a page marks an article (or else a main part), text outside
 belongs to the frame.
 
-Only counts are shuffled: the pages themselves meet a short list of their
-host's removed branches.  A host may hold any share of all pages.
+Only counts are shuffled.  The list of removed branches goes to every task if it
+is small, which is checked; if not, pages meet the list of their host, each
+host's pages spread over many keys.  A host may hold any share of all pages.
 
 A null page is empty and has an empty text.  Pages without a host form one site.
 Repeated rows get the same text each.  Other columns are left alone, and an
@@ -36,6 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import prepare_workers, read_table
+from marketlens.session import shared_dir
 
 #: Elements that never hold main text.
 FRAME_TAGS = frozenset("""
@@ -73,6 +75,9 @@ DEPTH_WEIGHT = 0.9
 FEWEST_PAGES = 8
 #: Elements nested deeper than this share the node of their ancestor at this level.
 DEEPEST_LEVEL = 24
+#: Up to this size the list of removed branches is sent to all tasks.
+SMALL_LIST_BYTES = 16 << 20
+KEYS_PER_HOST = 256
 FEATURES = "host string, node string, kind int, feature long, pages long"
 PAGE, LAYOUT, TEXT, PROSE = range(4)
 
@@ -219,8 +224,16 @@ def main_texts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1))
     sites = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
     low = style_tree(sites.select("host", "html")).where(F.col("importance") < LEAST_IMPORTANCE)
-    removed = low.groupBy(F.col("host").alias("site")).agg(F.collect_list("node").alias("removed"))
-    return sites.join(removed, F.col("host") == F.col("site"), "left").select("page_id", "url", text_of(F.col("html"), F.col("removed")).alias("text"))
+    shared_dir(pages.sparkSession)
+    removed = low.groupBy(F.col("host").alias("site")).agg(F.collect_list("node").alias("removed")).checkpoint()
+    size = removed.agg(F.sum(F.octet_length("site") + F.octet_length(F.array_join("removed", " ")) + 100)).first()[0] or 0
+    same = F.col("host") == F.col("site")
+    if size <= SMALL_LIST_BYTES:
+        removed = F.broadcast(removed)
+    else:
+        removed = removed.withColumn("key", F.explode(F.sequence(F.lit(0), F.lit(KEYS_PER_HOST - 1))))
+        same &= F.pmod(F.xxhash64("page_id", "html"), F.lit(KEYS_PER_HOST)) == F.col("key")
+    return sites.join(removed, same, "left").select("page_id", "url", text_of(F.col("html"), F.col("removed")).alias("text"))
 
 
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:

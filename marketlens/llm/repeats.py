@@ -46,6 +46,8 @@ SCAN_REGIONS, BLOCK_SUFFIXES = 10_000, 20_000
 PARTS_PER_PARTITION = 4
 #: Anchors with more regions are crowded; they are looked for in one of so many documents.
 CROWDED_REGIONS, SAMPLED_ONE_IN = 50_000, 1000
+#: Column that holds what is kept of a text; no table has one of that name.
+REST = "rest of the text"
 
 
 def regions(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -320,7 +322,8 @@ def cut(text: Column, spans: Column, as_text: bool = False) -> Column:
         return pa.StructArray.from_arrays([pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(sizes, pa.int64()), pa.array(runs, pa.int64())],
                                           names=["kept", "n_bytes", "n_spans"])
 
-    return of(text, spans)
+    # called non-deterministic so that a filter on the result doesn't cut every text a second time
+    return of.asNondeterministic()(text, spans)
 
 
 def crowded_anchors(texts: DataFrame) -> np.ndarray:
@@ -388,16 +391,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
-    """All documents with ``left``: what is kept of each text, the bytes it had and the number of removed runs."""
-    spans = repeated_spans(docs).withColumnRenamed("doc_id", "span_doc")
-    joined = docs.join(spans, docs["doc_id"] == spans["span_doc"], "left")
-    return joined.withColumn("left", cut(docs["text"], spans["spans"], as_text)).drop("span_doc", "spans")
+    """All documents with ``REST``: what is kept of each text, the bytes it had and the number of removed runs."""
+    spans = repeated_spans(docs)
+    joined = docs.join(spans, docs["doc_id"] == spans["doc_id"], "left")
+    return joined.select(*[docs[name] for name in docs.columns], cut(docs["text"], spans["spans"], as_text).alias(REST))
 
 
 def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 50 bytes or more that a smaller id has too."""
     prepare_workers(spark)
-    left = without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    size = F.octet_length("left.kept")
-    return left.select("doc_id", F.col("left.n_bytes").alias("n_bytes"), (F.col("left.n_bytes") - size).alias("n_removed"),
-                       F.col("left.n_spans").alias("n_spans"), F.sha2("left.kept", 256).alias("kept_sha256"))
+    left, rest = without_repeats(read_table(spark, folder, "documents").select("doc_id", "text")), F.col(REST)
+    return left.select("doc_id", rest["n_bytes"].alias("n_bytes"), (rest["n_bytes"] - F.octet_length(rest["kept"])).alias("n_removed"),
+                       rest["n_spans"].alias("n_spans"), F.sha2(rest["kept"], 256).alias("kept_sha256"))

@@ -32,8 +32,10 @@ def test_the_article_stays_and_the_frame_goes(spark):
     assert [text for text, known in zip(found[2:], expected) if known is not None] == [known for known in expected if known is not None]
 
 
-def test_unnamed_branches_that_repeat_over_a_site_are_removed(spark):
+@pytest.mark.parametrize("small", [main_text.SMALL_LIST_BYTES, 0])
+def test_unnamed_branches_that_repeat_over_a_site_are_removed(spark, monkeypatch, small):
     """Nothing in this template names its purpose; only repetition tells it from the text."""
+    monkeypatch.setattr(main_text, "SMALL_LIST_BYTES", small)
     page = "<body><div><div>Welcome to our site</div><div>Call us any day</div></div><table><tr><td>Story {0}<td>It was day {0} of the trip.</table><div><span>All rights kept</span></div>"
     pages = [(f"https://user@Site.example:80/{i}", page.format(i)) for i in range(40)]
     alone = ("https://other.example/", page.format(7))

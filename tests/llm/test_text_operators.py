@@ -250,3 +250,39 @@ def test_rows_loaded_twice_stay_once(spark, docs):
                                  near_dedup.find_near_duplicates, repeats.remove_repeats, licenses.scan_licenses, language_id.identify_languages])
 def test_an_empty_table_gives_an_empty_result(spark, empty, job):
     assert job(spark, empty).count() == 0
+
+
+def test_repeated_rows_do_not_move_license_phrases(spark, tmp_path):
+    rows = [(1, "x under the mit license")] * 2 + [(2, "under the mit license, under the mit license")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted((r.doc_id, r.n_base, r.first_word, r.last_word) for r in licenses.scan_licenses(spark, str(tmp_path)).collect())
+    assert found == [(1, 1, 1, 1)] * 2 + [(2, 2, 0, 4)]
+
+
+def test_number_signs_are_no_letters():
+    model = language_id.fit(["the cat and the dog", "der Hund und die Katze"], ["en", "de"])
+    assert [lang for lang, _ in model.predict(["½ ² Ⅷ 7", "cat", None])] == ["und", "en", "und"]
+
+
+def test_different_texts_under_one_id_are_different_documents(spark):
+    prepare_workers(spark)
+    docs = spark.createDataFrame([(1, "a text of its own"), (1, "a copy"), (2, "a copy"), (2, "a copy"), (None, "A COPY"), (None, None)], "doc_id long, text string")
+    assert sorted(corpus_pipeline.drop_copies(spark, docs, "").collect(), key=str) == [(1, "a text of its own"), (2, "a copy"), (None, None)]
+
+
+def test_passages_are_cut_beside_columns_of_any_name(spark):
+    shared, own = prose(50, 30), prose(51, 30)
+    docs = spark.createDataFrame([(1, shared, "a", "b", "c", 9), (2, f"{own} {shared}", "a", "b", "c", 9), (3, shared, "a", "b", "c", 9), (4, None, "a", "b", "c", 0)],
+                                 "doc_id long, text string, spans string, span_doc string, left string, n_chars long")
+    left = {row.doc_id: row for row in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert left.keys() == {1, 2, 4} and left[1].text == shared and left[4].text is None
+    assert left[2].text.strip() == own and left[2].n_chars == len(left[2].text) and left[2][2:5] == ("a", "b", "c")
+
+
+def test_the_pipeline_packs_what_every_stage_has_kept(spark, tmp_path):
+    """Made-up documents: two copies, a near copy, one without letters, and one that is kept whole."""
+    text, other = prose(60, 120), prose(61, 120)
+    rows = [(1, text), (2, text), (3, text + " again"), (4, "123"), (5, other)]
+    spark.createDataFrame([(*row, "en", "web", 1) for row in rows], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {row.doc_id for row in packed} == {2, 5}
