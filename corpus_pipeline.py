@@ -17,6 +17,9 @@ from marketlens.llm.bpe import tokenizer_file
 from marketlens.llm.common import prepare_workers, read_table
 from marketlens.session import new_run_dir, shared_dir
 
+#: Column that tells texts apart; no table has one of that name.
+DIGEST = "digest of text"
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a known language, or in any if none could be learned; texts that are null or have no letter go."""
@@ -29,16 +32,20 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts, the one with the largest id, and once if its row is repeated."""
+    """One document of each group of equal texts, the one with the largest id, and once if its row is repeated.
+
+    A null text counts as empty.  Different texts under one id are different documents.
+    """
     prepare_workers(spark)
-    copies = exact_dedup.find_copies(docs, new_run_dir(spark, "text-index")).where("not kept")
-    left = docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = exact_dedup.find_copies(docs, new_run_dir(spark, "text-index")).where("not kept").select("doc_id", "text_sha256")
     plain, _ = exact_dedup.text_columns(F.col("text"))
-    return left.withColumn("digest of text", F.sha2(plain, 256)).dropDuplicates(["doc_id", "digest of text"]).select(docs.columns)
+    keyed = docs.withColumn(DIGEST, F.sha2(plain, 256))
+    same = keyed["doc_id"].eqNullSafe(copies["doc_id"]) & (keyed[DIGEST] == copies["text_sha256"])
+    return keyed.join(copies, same, "left_anti").dropDuplicates(["doc_id", DIGEST]).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near duplicates, the one with the smallest id."""
+    """One document of each class of near duplicates, the one with the smallest id; null and short texts have none."""
     prepare_workers(spark)
     shared_dir(spark)
     others = near_dedup.near_duplicates(docs).where("doc_id <> class_id")
@@ -46,17 +53,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages that one of a smaller id has too; those of which nothing is left go."""
+    """Documents without passages that one of a smaller id has too; those of which nothing is left go.
+
+    Texts that are null or have no such passage stay as they are, and so do all other columns but ``n_chars``.
+    """
     prepare_workers(spark)
-    left = repeats.without_repeats(docs, as_text=True).where("`left`.n_spans = 0 or `left`.kept <> ''")
-    changed = {"text": F.when(F.col("left.n_spans") > 0, F.col("left.kept")).otherwise(F.col("text"))}
+    rest = F.col(repeats.REST)
+    left = repeats.without_repeats(docs, as_text=True).where((rest["n_spans"] == 0) | (rest["kept"] != ""))
+    changed = {"text": F.when(rest["n_spans"] > 0, rest["kept"]).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("left.n_spans") > 0, F.char_length("left.kept")).otherwise(F.col("n_chars")).cast("long")
+        changed["n_chars"] = F.when(rest["n_spans"] > 0, F.char_length(rest["kept"])).otherwise(F.col("n_chars")).cast("long")
     return left.withColumns(changed).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents as pieces of training sequences."""
+    """The documents as pieces of training sequences; a null text is packed as an empty one."""
     prepare_workers(spark)
     return packing.pack_documents(docs, tokenizer_file(packing.VOCABULARY_FILE))
 
