@@ -34,12 +34,12 @@ def build_master(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_master_notebook(spark: SparkSession, folder: str) -> DataFrame:
     """The notebook's wide table: notebook cleaning, untranslated categories."""
-    return prepared.master_table_notebook(prepared.load(spark, folder))
+    return prepared.master_table_notebook(prepared.load(spark, folder, *prepared.REFRESH_TABLES))
 
 
 def normalize_column_names(spark: SparkSession, folder: str) -> DataFrame:
     """``position, original_name, normalized_name`` for each column of the notebook master."""
-    master = prepared.master_table_notebook(prepared.load(spark, folder))
+    master = prepared.master_table_notebook(prepared.load(spark, folder, *prepared.REFRESH_TABLES))
     rows = [(i + 1, name, ops.normalized_name(name)) for i, name in enumerate(master.columns)]
     return spark.createDataFrame(rows, "position int, original_name string, normalized_name string")
 

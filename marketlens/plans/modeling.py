@@ -39,7 +39,7 @@ class ModelData:
 
 def labelled_master(spark: SparkSession, folder: str) -> DataFrame:
     """Notebook master rows with the churn label of their person."""
-    src = prepared.load(spark, folder)
+    src = prepared.load(spark, folder, *prepared.REFRESH_TABLES)
     return joins.attach_churn_label(prepared.master_table_notebook(src), notebook_persons(src))
 
 
@@ -225,7 +225,7 @@ def summary_with_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         found = {row["metric"]: row["value"] for row in evaluate(spark, ml.FORESTS[name], model, data).collect()}
         scores.append(("models", metric, None, found[measure]))
         release(model)
-    src = prepared.load(spark, folder)
+    src = prepared.load(spark, folder, *prepared.REFRESH_TABLES)
     persons = notebook_persons(src)
     revenue = prepared.customer_order_lines(src).agg(
         F.sum("price").cast("double").alias("total_revenue"), F.avg(F.col("price").cast("double")).alias("avg_order_value"),

@@ -9,13 +9,17 @@ one-row statistics they need (price fences, medians) are computed eagerly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import clean, joins
 from ..operators.stats import fill_median, iqr_filter
 from ..session import lasting_dir
+from ..sources.schemas import SOURCE_TABLES
 from ..sources.tables import read_sources
-from ..sources.versions import new_version, publish
+from ..sources.versions import current_version, new_version, publish
 
+# What the wide table and all that a refresh derives from it are made of.
+REFRESH_TABLES = tuple(name for name in SOURCE_TABLES if name != "geolocation")
 NO_TITLE = "No Title"
 NO_COMMENT = "No Comment"      # refresh job's label for a missing review message
 NO_MESSAGE = "No Message"      # notebook's label for a missing review message
@@ -91,17 +95,29 @@ def master_table(src: dict[str, DataFrame]) -> DataFrame:
 
 
 def stored_master(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide table of ``folder``, built once, written as its current version and read back.
+    """The wide table of ``folder``, written once for each state of its source files and read back.
 
     Everything that a job derives from it reads the written rows instead of
-    repeating the joins.
+    repeating the joins, and so do later jobs until a source file changes.
     """
-    version = new_version(lasting_dir(spark, "master", folder))
-    master_table(load(spark, folder)).write.parquet(version)
-    publish(spark, version)
+    root = f"{lasting_dir(spark, 'master', folder)}/{state_of(spark, folder)}"
+    version = current_version(spark, root)
+    if version is None:
+        version = new_version(root)
+        master_table(load(spark, folder, *REFRESH_TABLES)).write.parquet(version)
+        publish(spark, version)
     return spark.read.parquet(version)
 
 
+def state_of(spark: SparkSession, folder: str) -> str:
+    """A digest of the refresh's source files: their names, sizes and times of change."""
+    paths = [f"{folder.rstrip('/')}/{name}.parquet" for name in REFRESH_TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    marks = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("mark"))
+    files, total = marks.agg(F.count("*"), F.sum("mark")).first()
+    return f"files-{files}-{total}"
+
+
 def master_table_notebook(src: dict[str, DataFrame]) -> DataFrame:
     """The notebook's wide table: its own cleaning and untranslated categories."""
     master = joins.build_master(

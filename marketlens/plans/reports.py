@@ -18,7 +18,7 @@ from .segmentation import persons_from
 
 
 def _master(spark: SparkSession, folder: str) -> DataFrame:
-    return prepared.master_table(prepared.load(spark, folder))
+    return prepared.master_table(prepared.load(spark, folder, *prepared.REFRESH_TABLES))
 
 
 def revenue_by_year_month(spark: SparkSession, folder: str) -> DataFrame:

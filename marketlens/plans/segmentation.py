@@ -20,7 +20,7 @@ def persons_from(rows: DataFrame) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency and spend scores, segment and churn heuristic per person of the master."""
-    return persons_from(prepared.master_table(prepared.load(spark, folder)))
+    return persons_from(prepared.master_table(prepared.load(spark, folder, *prepared.REFRESH_TABLES)))
 
 
 def notebook_persons(src: dict[str, DataFrame]) -> DataFrame:
@@ -41,7 +41,7 @@ def churn_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Churn label per notebook master row from the person's notebook segment."""
-    src = prepared.load(spark, folder)
+    src = prepared.load(spark, folder, *prepared.REFRESH_TABLES)
     master = prepared.master_table_notebook(src)
     labelled = joins.attach_churn_label(master, notebook_persons(src))
     return labelled.select("order_id", "order_item_id", "payment_sequential", "review_id",

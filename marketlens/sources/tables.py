@@ -16,6 +16,10 @@ CSV_NULL_TOKENS = (
     "nan", "null",
 )
 
+# The CSV parser reports an unquoted empty field as this marker and a quoted
+# empty field as empty text, so nulls and empty text read back apart.
+UNQUOTED_EMPTY = "\u0001"
+
 # Only the reviews export holds free text with quoted line breaks; other
 # CSV files stay splittable.
 MULTILINE_TABLES = frozenset({"order_reviews"})
@@ -39,10 +43,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     one of its columns, fails the read.
     """
     schema, path = ALL_SCHEMAS[name], f"{folder.rstrip('/')}/{name}.parquet"
-    missing = set(schema.names).difference(spark.read.parquet(path).columns)
+    table = spark.read.parquet(path)
+    missing = set(schema.names).difference(table.columns)
     if missing:
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
-    return nan_to_null(spark.read.schema(schema).parquet(path))
+    if any(table.schema[field.name].dataType != field.dataType for field in schema):
+        table = spark.read.schema(schema).parquet(path)
+    return nan_to_null(table.select(schema.names))
 
 
 def read_sources(spark: SparkSession, folder: str, names=SOURCE_TABLES) -> dict[str, DataFrame]:
@@ -50,11 +57,13 @@ def read_sources(spark: SparkSession, folder: str, names=SOURCE_TABLES) -> dict[
     return {name: read_table(spark, folder, name) for name in names}
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False,
+                   exact: bool = False) -> DataFrame:
     """A headered CSV file or folder read with a declared schema.
 
     Quoted fields may hold commas, doubled quotes and (with ``multiline``)
-    line breaks.  The tokens of ``CSV_NULL_TOKENS`` read as null.  Every
+    line breaks.  The tokens of ``CSV_NULL_TOKENS`` read as null, or with
+    ``exact`` only empty fields without quotes, so that all text stays.  Every
     other value is cast to its declared type, and text that cannot be read as
     that type fails the job, whatever the session's ANSI setting.
     """
@@ -65,7 +74,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multili
         .option("multiLine", multiline)
         .option("escape", '"')
         .option("mode", "FAILFAST")
-        .option("nullValue", None)
+        .option("nullValue", UNQUOTED_EMPTY if exact else None)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -74,7 +83,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multili
     cols = []
     for field in schema.fields:
         c = F.col(field.name)
-        c = F.when(c.isin(*CSV_NULL_TOKENS), F.lit(None)).otherwise(c)
+        if not exact:
+            c = F.when(c.isin(*CSV_NULL_TOKENS), F.lit(None)).otherwise(c)
         if not isinstance(field.dataType, T.StringType):
             typed = c.try_cast(field.dataType)
             bad = F.raise_error(F.concat(F.lit(f"{field.name} cannot hold "), c))
@@ -83,10 +93,11 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multili
     return nan_to_null(raw.select(*cols))
 
 
-def read_csv_sources(spark: SparkSession, folder: str, files: dict[str, str] | None = None) -> dict[str, DataFrame]:
+def read_csv_sources(spark: SparkSession, folder: str, files: dict[str, str] | None = None,
+                     exact: bool = False) -> dict[str, DataFrame]:
     """Source tables from CSV exports; ``files`` maps table name to file name."""
     files = files or {name: f"{name}.csv" for name in SOURCE_TABLES}
     return {
-        name: read_csv_table(spark, f"{folder.rstrip('/')}/{file}", ALL_SCHEMAS[name], name in MULTILINE_TABLES)
+        name: read_csv_table(spark, f"{folder.rstrip('/')}/{file}", ALL_SCHEMAS[name], exact or name in MULTILINE_TABLES, exact)
         for name, file in files.items()
     }

@@ -5,11 +5,14 @@ import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from marketlens.plans import cleaning, exports, master, reports, segmentation
 from marketlens.session import lasting_dir
 from marketlens.sources import read_back_csv, read_jdbc_query, read_table
 from marketlens.sources.schemas import SOURCE_TABLES
+from marketlens.sources.sinks import stage_jdbc_table, swapped_in, write_csv_table, write_jdbc_table
 from marketlens.sources.versions import current_version, new_version, publish
 from marketlens.streaming import refresh_on_arrival
 
@@ -76,7 +79,9 @@ def test_csv_exports_feed_every_job(spark, data_root, tmp_path):
 
 def test_arrivals_are_handled_once_over_repeated_calls(spark, data_root, tmp_path):
     folder = str(tmp_path / "tables")
-    shutil.copytree(data_root / "sf0.001", folder)
+    os.mkdir(folder)
+    for table in SOURCE_TABLES:
+        shutil.copyfile(data_root / "sf0.001" / f"{table}.parquet", f"{folder}/{table}.parquet")
     # One arrival made up for the test: a new CSV export in the watched folder.
     event = pa.table({"event_id": [1], "event_time": pa.array([0], pa.timestamp("ms")), "event_type": ["created"],
                       "src_path": ["./orders.csv"], "is_directory": [False], "size_bytes": [10]})
@@ -88,3 +93,65 @@ def test_arrivals_are_handled_once_over_repeated_calls(spark, data_root, tmp_pat
     assert len(first) == 1 and version
     assert _rows(refresh_on_arrival(spark, folder, db=db)) == first
     assert current_version(spark, root) == version
+
+
+def _write_exports(spark, source, landing, **changed):
+    """Headered CSV exports of the tables, with the given ones in place of the original."""
+    for name in exports.REFRESH_TABLES:
+        write_csv_table(changed.get(name, read_table(spark, source, name)), f"{landing}/{name}.csv")
+
+
+def test_a_refresh_from_csv_files_equals_one_from_tables(spark, data_root, tmp_path):
+    source, landing, root = str(data_root / "odd"), str(tmp_path / "landing"), str(tmp_path / "out")
+    db = exports.Database.embedded(str(tmp_path))
+    # Review text made up for the test: what CSV readers like to change.
+    reviews = read_table(spark, source, "order_reviews").withColumn("review_comment_title", F.element_at(
+        F.array(*[F.lit(text) for text in ("", " a ", 'x,"y"', "two\nlines", "NA", "null", "é漢\\", '"')]), F.col("review_score") + F.lit(1)))
+    _write_exports(spark, source, landing, order_reviews=reviews)
+    first = _rows(exports.refresh_from_csv(spark, landing, root, db))
+    assert first == _rows(segmentation.customer_rfm(spark, source))
+    before = current_version(spark, root)
+    assert _rows(exports.refresh_from_csv(spark, landing, root, db)) == first
+    version = current_version(spark, root)
+    assert version != before
+    assert _rows(read_table(spark, f"{version}/tables", "order_reviews")) == _rows(reviews)
+    assert _rows(master.build_master(spark, f"{version}/tables")) != []
+    assert {"reports", "insight_facts", "customer_rfm", "exports", "tables"} <= set(os.listdir(version))
+
+
+def test_an_unreadable_value_leaves_files_and_database_as_they_were(spark, data_root, tmp_path):
+    source, root = str(data_root / "sf0.001"), str(tmp_path / "out")
+    db = exports.Database.embedded(str(tmp_path))
+    _write_exports(spark, source, tmp_path / "good")
+    exports.refresh_from_csv(spark, str(tmp_path / "good"), root, db)
+    version = current_version(spark, root)
+    lines = read_table(spark, source, "order_lines").withColumn("price", F.lit("12,5O"))
+    _write_exports(spark, source, tmp_path / "bad", order_lines=lines)
+    with pytest.raises(Exception, match="price cannot hold 12,5O"):
+        exports.refresh_from_csv(spark, str(tmp_path / "bad"), root, db)
+    assert current_version(spark, root) == version
+    count = "SELECT COUNT(*) AS N FROM master_table"
+    assert read_jdbc_query(spark, db.url, count).first()[0] == master.build_master(spark, source).count()
+
+
+def test_a_failed_write_leaves_the_old_database_table_whole(spark, tmp_path):
+    url = exports.Database.embedded(str(tmp_path)).url
+    write_jdbc_table(spark.range(5), url, "numbers")
+    with pytest.raises(Exception, match="stop"):
+        write_jdbc_table(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).cast("long").alias("id")), url, "numbers")
+    with pytest.raises(ValueError):
+        with swapped_in(spark, url, {"numbers": stage_jdbc_table(spark.range(7), url, "numbers")}):
+            raise ValueError("the block fails after the exchange")
+    assert read_jdbc_query(spark, url, "SELECT COUNT(*) AS N FROM numbers").first()[0] == 5
+    tables = read_jdbc_query(spark, url, "SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'").collect()
+    assert [row[0] for row in tables] == ["NUMBERS"]
+
+
+def test_the_wide_table_is_written_once_for_each_state_of_its_files(spark, data_root, tmp_path):
+    folder = str(tmp_path)
+    for table in SOURCE_TABLES:
+        shutil.copyfile(data_root / "sf0.001" / f"{table}.parquet", f"{folder}/{table}.parquet")
+    first = master.build_master(spark, folder)
+    assert master.build_master(spark, folder).inputFiles() == first.inputFiles()
+    shutil.copyfile(data_root / "odd" / "sellers.parquet", f"{folder}/sellers.parquet")
+    assert set(master.build_master(spark, folder).inputFiles()).isdisjoint(first.inputFiles())
