@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .codes import label_encode
 from .stats import median_of, values_at_ranks
 
 TEXT_INPUTS = ("order_status", "payment_type", "customer_state", "seller_state", "product_category_name")
@@ -53,6 +54,25 @@ class Encoding:
     codes: Mapping[str, tuple[str, ...]]
 
 
+def _sizes(raw: DataFrame, *counted: str):
+    return raw.agg(*[F.count(c).alias(f"n_{c}") for c in MEDIAN_FILLED],
+                   *[F.approx_count_distinct(c).alias(f"d_{c}") for c in (*MEDIAN_FILLED, *counted)]).first()
+
+
+def _medians(raw: DataFrame, sizes) -> dict[str, float | None]:
+    medians = {}
+    for c in MEDIAN_FILLED:
+        m = median_of(raw, c, known=(int(sizes[f"n_{c}"]), max(1, int(sizes[f"d_{c}"]))))
+        medians[c] = None if m is None else float(m)
+    return medians
+
+
+def encoded_frame(raw: DataFrame) -> DataFrame:
+    """Model rows with medians filled and text inputs coded, however many distinct texts there are."""
+    filled = median_sql(_medians(raw, _sizes(raw)))
+    return label_encode(raw.withColumns({c: F.expr(e) for c, e in filled.items()}), TEXT_INPUTS)
+
+
 def fit_encoding(raw: DataFrame) -> Encoding:
     """Medians of delivery time and review score, and each text input's sorted distinct values.
 
@@ -60,15 +80,11 @@ def fit_encoding(raw: DataFrame) -> Encoding:
     values in code-point order (``'B' < 'a' < 'b'``).  The value lists travel
     with the models, so their size is checked.
     """
-    sizes = raw.agg(*[F.count(c).alias(f"n_{c}") for c in MEDIAN_FILLED],
-                    *[F.approx_count_distinct(c).alias(f"d_{c}") for c in (*MEDIAN_FILLED, *TEXT_INPUTS)]).first()
+    sizes = _sizes(raw, *TEXT_INPUTS)
     too_big = {c: sizes[f"d_{c}"] for c in TEXT_INPUTS if sizes[f"d_{c}"] > MAX_CODES}
     if too_big:
-        raise ValueError(f"too many distinct values to code: {too_big}")
-    medians = {}
-    for c in MEDIAN_FILLED:
-        m = median_of(raw, c, known=(int(sizes[f"n_{c}"]), max(1, int(sizes[f"d_{c}"]))))
-        medians[c] = None if m is None else float(m)
+        raise ValueError(f"too many distinct values for a model to carry: {too_big}")
+    medians = _medians(raw, sizes)
     distinct = raw.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in TEXT_INPUTS])).alias("e")
     ).select("e.*").where(F.col("v").isNotNull()).distinct()
@@ -86,12 +102,18 @@ def _sql_double(x: float) -> str:
     return f"CAST({float(x)!r} AS DOUBLE)"
 
 
-def encoding_sql(enc: Encoding) -> dict[str, str]:
-    """SQL expressions applying the fitted encoding to raw model columns."""
+def median_sql(medians: Mapping[str, float | None]) -> dict[str, str]:
+    """SQL expressions that fill the nulls of a column with its median."""
     out = {}
     for c in MEDIAN_FILLED:
-        med = enc.medians[c]
+        med = medians[c]
         out[c] = f"coalesce(CAST({c} AS DOUBLE), {_sql_double(med) if med is not None else 'CAST(NULL AS DOUBLE)'})"
+    return out
+
+
+def encoding_sql(enc: Encoding) -> dict[str, str]:
+    """SQL expressions applying the fitted encoding to raw model columns."""
+    out = median_sql(enc.medians)
     for c in TEXT_INPUTS:
         vals = enc.codes[c]
         if vals:
@@ -366,6 +388,6 @@ def prediction_column(model: PipelineModel, rows: DataFrame, name: str, kind: st
 
 
 __all__ = ["Encoding", "Scaling", "ForestSpec", "FORESTS", "BASELINES", "TUNED", "INPUTS", "MODEL_COLUMNS",
-           "TEXT_INPUTS", "fit_encoding", "apply_encoding", "model_rows", "seeded_split", "fit_scaling",
+           "TEXT_INPUTS", "fit_encoding", "apply_encoding", "encoded_frame", "model_rows", "seeded_split", "fit_scaling",
            "scaling_frame", "class_weights", "train_forest", "predictions", "classification_metrics",
            "regression_metrics", "feature_importance", "prediction_column"]

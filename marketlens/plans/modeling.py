@@ -74,8 +74,8 @@ def training_partitions(spark: SparkSession, rows: DataFrame) -> int:
 
 def model_frame(spark: SparkSession, folder: str) -> DataFrame:
     """The 18 model columns and churn per notebook master row, medians filled and text coded."""
-    raw = raw_model_rows(spark, folder)
-    return ml.apply_encoding(raw, ml.fit_encoding(raw))
+    shared_dir(spark)
+    return ml.encoded_frame(raw_model_rows(spark, folder).checkpoint())
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import ml
+from marketlens.operators.codes import label_encode
+from marketlens.session import shared_dir
 
 
 def _rows(n, copies=0, seed=1):
@@ -116,9 +118,23 @@ def test_churn_classifier_beats_majority(spark):
 
 
 def test_codes_follow_code_point_order(spark):
+    shared_dir(spark)
     df = _learnable(spark, n=5).limit(0).unionByName(
         spark.createDataFrame([(s,) for s in ("b", "B", "a")], "order_status string"), allowMissingColumns=True)
     enc = ml.fit_encoding(df)
     assert enc.codes["order_status"] == ("B", "a", "b")
     coded = [r.order_status for r in ml.apply_encoding(df, enc).collect()]
     assert coded == [2, 0, 1]
+    assert sorted(r.order_status for r in ml.encoded_frame(df).collect()) == [0, 1, 2]
+
+
+def test_any_number_of_texts_is_coded(spark):
+    """Codes of 200,000 texts, some repeated, some null, beside a column that has few."""
+    shared_dir(spark)
+    count = 200_000
+    made_up = spark.range(count + 1000).select((F.col("id") % count).alias("id"), F.concat(F.lit("t"), F.lpad(F.reverse((F.col("id") % count).cast("string")), 7, "x")).alias("text"),
+                                               F.when(F.col("id") % 3 > 0, F.when(F.col("id") % 3 == 1, "é").otherwise("Z")).alias("few"), F.lit("clash").alias("code"))
+    coded = {row.id: (row.text, row.few) for row in label_encode(made_up, ["text", "few"]).collect()}
+    texts = sorted({f"t{str(i)[::-1].rjust(7, 'x')}": i for i in range(count)}.items())
+    assert len(coded) == count and all(coded[i][0] == place for place, (_, i) in enumerate(texts))
+    assert [coded[i][1] for i in (3000, 3001, 3002)] == [None, 1, 0]

@@ -93,6 +93,11 @@ def test_arrivals_are_handled_once_over_repeated_calls(spark, data_root, tmp_pat
     assert len(first) == 1 and version
     assert _rows(refresh_on_arrival(spark, folder, db=db)) == first
     assert current_version(spark, root) == version
+    # A second one, added to the same table file, starts one more refresh.
+    pq.write_table(pa.concat_tables([event, event.set_column(0, "event_id", pa.array([2]))]), f"{folder}/landing_files.parquet")
+    second = _rows(refresh_on_arrival(spark, folder, db=db))
+    assert [row[0] for row in second] == [1, 2] and first[0] in second
+    assert current_version(spark, root) != version
 
 
 def _write_exports(spark, source, landing, **changed):
