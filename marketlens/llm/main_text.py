@@ -180,6 +180,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
     ``pages`` has the columns host and html.
     """
+    shared_dir(pages.sparkSession)
     features = pages.mapInArrow(count_features, FEATURES).groupBy("host", "node", "kind", "feature").agg(F.sum("pages").alias("pages"))
     own = lambda kind, value: F.sum(F.when(F.col("kind") == kind, value))
     log = F.log(F.col("pages"))
@@ -191,7 +192,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
     nodes = nodes.select(
         "host", "node", F.coalesce("layouts", F.lit(0)).alias("layouts"), (F.coalesce("texts", F.lit(0)) + F.col("prose")).alias("texts"),
         F.coalesce((F.log("uses") - F.col("spread") / F.col("uses")) / full, F.lit(0.0)).alias("presentation"),
-        (F.coalesce(F.col("texts") - F.col("repeats") / full, F.lit(0.0)) + F.col("prose")).alias("content"))
+        (F.coalesce(F.col("texts") - F.col("repeats") / full, F.lit(0.0)) + F.col("prose")).alias("content")).checkpoint()
     parts = F.split("node", "/")
     above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda size: F.array_join(F.slice(parts, F.lit(1), size), "/"))
     branches = nodes.select("host", F.explode(above).alias("node"), "texts", "content").groupBy("host", "node").agg(
@@ -224,7 +225,6 @@ def main_texts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1))
     sites = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
     low = style_tree(sites.select("host", "html")).where(F.col("importance") < LEAST_IMPORTANCE)
-    shared_dir(pages.sparkSession)
     removed = low.groupBy(F.col("host").alias("site")).agg(F.collect_list("node").alias("removed")).checkpoint()
     size = removed.agg(F.sum(F.octet_length("site") + F.octet_length(F.array_join("removed", " ")) + 100)).first()[0] or 0
     same = F.col("host") == F.col("site")
