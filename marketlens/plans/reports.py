@@ -384,3 +384,31 @@ def freight_by_distance(spark: SparkSession, folder: str, band_km: int = 100,
             .groupBy((F.floor(distance / band_km) * band_km).cast("int").alias("distance_km"))
             .agg(F.count(F.lit(1)).alias("lines"), F.avg(F.col("freight_value").cast("double")).alias("avg_freight"),
                  F.avg(F.col("days").cast("double")).alias("avg_delivery_days")))
+
+
+CUBE_FILTERS = ("year_month", "customer_state", "category")
+
+
+def cube_of(master: DataFrame) -> DataFrame:
+    """Sales, orders and persons of a wide table for every choice of month, state and category; an open filter is null.
+
+    Rows are summed per order first, so the cube multiplies orders and not the
+    wide table's repeated lines.
+    """
+    rows = master.select(year_month("order_purchase_timestamp").alias("year_month"), "customer_state",
+                         F.col("product_category_name_english").alias("category"), "order_id", "customer_unique_id", "price", "delivery_time")
+    orders = rows.groupBy(*CUBE_FILTERS, "order_id", "customer_unique_id").agg(
+        F.sum("price").alias("price"), F.sum("delivery_time").alias("days"), F.count("delivery_time").alias("delivered"))
+    cells = orders.cube(*CUBE_FILTERS).agg(
+        F.sum("price").cast("decimal(22,2)").alias("revenue"), F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_unique_id").alias("persons"),
+        F.try_divide(F.sum("days").cast("double"), F.sum("delivered").cast("double")).alias("avg_delivery_days"),
+        *[F.grouping(name).alias(f"{name} open") for name in CUBE_FILTERS], F.count("*").alias("rows"))
+    no_value = [(F.col(f"{name} open") == 0) & F.col(name).isNull() for name in CUBE_FILTERS]
+    return cells.where(~(no_value[0] | no_value[1] | no_value[2]) & (F.col("rows") > 0)).select(
+        *CUBE_FILTERS, "revenue", "orders", "persons", "avg_delivery_days")
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """One table behind the dashboard's filters, from all three set to all three open."""
+    return cube_of(prepared.stored_master(spark, folder))
