@@ -1,12 +1,9 @@
 import os
-import sys
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from marketlens.session import build_session  # noqa: E402
+from marketlens.session import build_session
 
 
 def _data_root() -> Path:
