@@ -3,8 +3,9 @@
 All are single-key equi-joins.  Spark picks the algorithm: a side whose
 estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` is
 broadcast (planning), adaptive execution re-checks the runtime size and
-splits skewed partitions (one seller or product may carry a large share of
-lines).  No broadcast is forced on a table that grows with the data.
+splits skewed partitions.  The wide table deals the lines of a seller or product
+with a large share of them over several tasks.  No broadcast is forced on a table
+that grows with the data.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from ..sources.schemas import (
     BUYERS, CATEGORY_NAMES, ORDER_LINES, ORDER_PAYMENTS, ORDER_REVIEWS, PRODUCTS, SELLERS, SHOP_ORDERS,
 )
+from .hot_keys import hot_keys, spread_join
 
 ORDER_COLS = SHOP_ORDERS.fieldNames()
 LINE_COLS = ORDER_LINES.fieldNames()
@@ -87,7 +89,8 @@ def customer_orders(orders: DataFrame, lines: DataFrame, buyers: DataFrame) -> D
 
 
 def build_master(orders: DataFrame, lines: DataFrame, payments: DataFrame, buyers: DataFrame,
-                 products: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
+                 products: DataFrame, sellers: DataFrame, reviews: DataFrame,
+                 all_lines: DataFrame | None = None) -> DataFrame:
     """The seven-table wide table with its row fan-out.
 
     orders ⋈ lines ⋈ payments ⋈ buyers ⋈ products ⋈ sellers ⟕ reviews, every
@@ -96,10 +99,13 @@ def build_master(orders: DataFrame, lines: DataFrame, payments: DataFrame, buyer
     then meets payments and reviews on ``order_id``: the three ``order_id``
     joins share one hash partitioning and the fanned-out rows are never
     shuffled again.  Products may carry an English name column; it is kept.
+    Hot products and sellers are counted in ``all_lines``, by default ``lines``;
+    give the uncleaned table if ``lines`` is costly to compute.
     """
     product_cols = _others(products.columns, "product_id")
     order_buyers = orders.join(buyers, "customer_id", "inner")
-    line_detail = lines.join(products, "product_id", "inner").join(sellers, "seller_id", "inner")
+    hot = hot_keys(lines if all_lines is None else all_lines, "product_id", "seller_id")
+    line_detail = spread_join(spread_join(lines, products, "product_id", hot["product_id"]), sellers, "seller_id", hot["seller_id"])
     joined = (order_buyers.join(line_detail, "order_id", "inner")
               .join(payments, "order_id", "inner")
               .join(reviews, "order_id", "left"))

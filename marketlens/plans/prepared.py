@@ -90,6 +90,7 @@ def master_table(src: dict[str, DataFrame]) -> DataFrame:
         joins.translate_categories_for_lines(src["products"], src["category_names"]),
         src["sellers"],
         reviews_filled(src["order_reviews"], NO_COMMENT),
+        src["order_lines"],
     )
     return clean.add_order_features(master)
 
@@ -128,6 +129,7 @@ def master_table_notebook(src: dict[str, DataFrame]) -> DataFrame:
         clean_products_notebook(src["products"]),
         src["sellers"],
         reviews_filled(src["order_reviews"], NO_MESSAGE),
+        src["order_lines"],
     )
     return clean.add_order_features(master)
 
