@@ -57,9 +57,9 @@ def read_sources(spark: SparkSession, folder: str, names=SOURCE_TABLES) -> dict[
     return {name: read_table(spark, folder, name) for name in names}
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False,
+def read_csv_table(spark: SparkSession, path: str | list[str], schema: T.StructType, multiline: bool = False,
                    exact: bool = False) -> DataFrame:
-    """A headered CSV file or folder read with a declared schema.
+    """Headered CSV files or folders read with a declared schema.
 
     Quoted fields may hold commas, doubled quotes and (with ``multiline``)
     line breaks.  The tokens of ``CSV_NULL_TOKENS`` read as null, or with
@@ -93,11 +93,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multili
     return nan_to_null(raw.select(*cols))
 
 
-def read_csv_sources(spark: SparkSession, folder: str, files: dict[str, str] | None = None,
+def read_csv_sources(spark: SparkSession, folder: str, files: dict[str, str | list[str]] | None = None,
                      exact: bool = False) -> dict[str, DataFrame]:
-    """Source tables from CSV exports; ``files`` maps table name to file name."""
+    """Source tables from CSV exports; ``files`` maps table name to file name, or to those of its parts."""
     files = files or {name: f"{name}.csv" for name in SOURCE_TABLES}
-    return {
-        name: read_csv_table(spark, f"{folder.rstrip('/')}/{file}", ALL_SCHEMAS[name], exact or name in MULTILINE_TABLES, exact)
-        for name, file in files.items()
-    }
+    paths = {name: [f"{folder.rstrip('/')}/{part}" for part in ([file] if isinstance(file, str) else file)] for name, file in files.items()}
+    return {name: read_csv_table(spark, own, ALL_SCHEMAS[name], exact or name in MULTILINE_TABLES, exact) for name, own in paths.items()}

@@ -1,10 +1,12 @@
-"""Structured Streaming: landing-folder events that trigger full refreshes, and daily sales kept current."""
+"""Structured Streaming: refreshes started by landing-folder events or new CSV exports, and daily sales kept current."""
 
 from .arrival import (
     arrival_triggers, handled_events, is_trigger, landing_stream, refresh_on_arrival,
     start_refresh_on_arrival, trigger_events,
 )
 from .daily_sales import daily_sales, live_daily_sales, start_daily_sales
+from .new_exports import refresh_on_new_csv, refreshes_run, start_refresh_on_new_csv
 
 __all__ = ["arrival_triggers", "daily_sales", "handled_events", "is_trigger", "landing_stream", "live_daily_sales", "refresh_on_arrival",
-           "start_daily_sales", "start_refresh_on_arrival", "trigger_events"]
+           "refresh_on_new_csv", "refreshes_run", "start_daily_sales", "start_refresh_on_arrival", "start_refresh_on_new_csv",
+           "trigger_events"]
