@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +34,9 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 #: A word never runs across a space that stands before a visible character.
 CHUNKS = regex.compile(r"(?= \S)(?<!^)")
 REMEMBERED_WORDS = 600_000
+#: Ranks below this are merged at all their places at once, the others place by place.
+FREQUENT = 2_000
+NO_MERGE, TAKEN = 1 << 30, -2
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -47,13 +51,17 @@ class MergeReplay:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_to_ids = np.array([ranks[bytes([b])] for b in range(256)])
-        self.byte_pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)])
+        self.byte_pairs = np.array([[ranks.get(bytes([a, b]), NO_MERGE) for b in range(256)] for a in range(256)])
         self.merged = {}  # left id and right id -> id (and rank) of the merged token
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
                     self.merged[left << 20 | right] = rank
+        pairs = np.array(sorted(self.merged.items()), dtype=np.int64).reshape(-1, 2)
+        self.pairs, self.pair_ranks = np.ascontiguousarray(pairs[:, 0]), np.ascontiguousarray(pairs[:, 1])
+        #: tokens that can take part in a merge of a smaller rank than their own
+        self.before_own = {token for pair, rank in self.merged.items() for token in (pair >> 20, pair & 0xFFFFF) if rank < token}
 
     def encode(self, words: list[bytes]) -> list[bytes]:
         """Token ids of each word as little-endian 32-bit integers."""
@@ -66,13 +74,17 @@ class MergeReplay:
         if not words:
             return []
         merged, lengths = self.merged.get, np.fromiter(map(len, words), dtype=np.int64)
-        letters = np.frombuffer(b"".join(words), dtype=np.uint8)
-        places = np.arange(len(letters)) + np.repeat(np.arange(1, len(words) + 1), lengths)
+        letters, word = np.frombuffer(b"".join(words), dtype=np.uint8), np.repeat(np.arange(1, len(words) + 1), lengths)
+        places = np.arange(len(letters)) + word
         laid_out = np.full(len(letters) + len(words) + 1, -1)  # each word between places that merge with nothing
         laid_out[places] = self.bytes_to_ids[letters]
-        index = self.first_pairs(letters, places)
-        token = laid_out.tolist()
+        pair = np.full(len(laid_out), NO_MERGE)  # rank of the merge that may start at a place
+        pair[places[:-1]] = np.where(np.diff(word) == 0, self.byte_pairs[letters[:-1], letters[1:]], NO_MERGE)
+        self.merge_frequent(laid_out, pair)
+        left = laid_out != TAKEN
+        token, pair = laid_out[left].tolist(), pair[left]
         after, before = list(range(1, len(token) + 1)), list(range(-1, len(token) - 1))
+        index = {rank: at.tolist() for rank, at in by_rank(pair, np.arange(len(pair)), NO_MERGE)}
         waiting = list(index)
         heapq.heapify(waiting)
         while waiting:
@@ -82,7 +94,7 @@ class MergeReplay:
                 right = after[place]
                 if merged(token[place] << 20 | token[right]) != rank:
                     continue  # another merge has taken one of the two
-                token[place], token[right] = rank, -2
+                token[place], token[right] = rank, TAKEN
                 beyond = after[place] = after[right]
                 before[beyond] = place
                 left, earlier = before[place], False
@@ -103,16 +115,67 @@ class MergeReplay:
         left_over = np.array(token)
         kept = left_over >= 0
         ids = left_over[kept].astype("<u4").tobytes()
-        ends = 4 * np.cumsum(kept)[np.cumsum(lengths + 1)]
-        return [ids[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        ends = (4 * np.cumsum(kept)[left_over == -1]).tolist()
+        return [ids[start:end] for start, end in zip(ends, ends[1:])]
 
-    def first_pairs(self, letters: np.ndarray, places: np.ndarray) -> dict[int, list[int]]:
-        """The inverted index before any merge: rank of each mergeable pair of bytes -> its places."""
-        ranks = self.byte_pairs[letters[:-1], letters[1:]]
-        found = np.flatnonzero((ranks >= 0) & (np.diff(places) == 1))
-        found = found[np.argsort(ranks[found], kind="stable")]
-        distinct, starts = np.unique(ranks[found], return_index=True)
-        return {rank: at.tolist() for rank, at in zip(distinct.tolist(), np.split(places[found], starts[1:]))}
+    def merge_frequent(self, token: np.ndarray, pair: np.ndarray) -> None:
+        """Replay the merges of the first ranks, which have the most places, each at all its places at once.
+
+        Changes ``token``, where the right one of two merged tokens becomes
+        ``TAKEN``, and ``pair`` to what is left for the other ranks.
+        """
+        after, before, word = np.arange(1, len(token) + 1), np.arange(-1, len(token) - 1), np.cumsum(token == -1)
+        index = {rank: [at] for rank, at in by_rank(pair, np.arange(len(pair)), FREQUENT)}
+        waiting = list(index)
+        heapq.heapify(waiting)
+        while waiting:
+            rank = heapq.heappop(waiting)
+            standing = np.sort(np.concatenate(index.pop(rank)))
+            places = standing = standing[(pair[standing] == rank) & (np.diff(standing, prepend=-1) > 0)]
+            overlaps = np.r_[False, after[places[:-1]] == places[1:]][:len(places)]
+            if overlaps.any():  # as in "aaaa": every other one of such a run
+                order = np.arange(len(places))
+                places = places[(order - np.maximum.accumulate(np.where(overlaps, 0, order))) % 2 == 0]
+            if rank in self.before_own:
+                places = places[~self.must_wait(rank, places, token, after, before, word)]
+                if len(places) < len(standing):
+                    index[rank] = [standing]  # looked at again; those merged now no longer count
+                    heapq.heappush(waiting, rank)
+            right = after[places]
+            beyond = after[right]
+            token[places], token[right], pair[right] = rank, TAKEN, NO_MERGE
+            after[places], before[beyond] = beyond, places
+            left = before[places]
+            pair[left], pair[places] = self.rank_of(token[left], rank), self.rank_of(rank, token[beyond])
+            touched = np.r_[left, places]
+            for new, at in by_rank(pair[touched], touched, FREQUENT):
+                if new not in index:
+                    index[new] = []
+                    heapq.heappush(waiting, new)
+                index[new].append(at)
+
+    def must_wait(self, rank: int, places: np.ndarray, token: np.ndarray, after: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Which places come after one in their word whose merge makes way for a merge of a smaller rank."""
+        left, right = before[places], after[places]
+        beside = np.where(np.isin(left, right), rank, token[left])
+        sooner = (self.rank_of(beside, rank) < rank) | (self.rank_of(rank, token[after[right]]) < rank)
+        earlier = np.cumsum(sooner) - sooner
+        return earlier > earlier[np.searchsorted(word[places], word[places])]
+
+    def rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        """Ranks of the merges of tokens that stand side by side."""
+        wanted = left << 20 | right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.pair_ranks[at], NO_MERGE)
+
+
+def by_rank(ranks: np.ndarray, places: np.ndarray, limit: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each rank below ``limit`` with its places."""
+    found = np.flatnonzero(ranks < limit)
+    found = found[np.argsort(ranks[found], kind="stable")]
+    ranks, places = ranks[found], places[found]
+    bounds = [0, *(np.flatnonzero(np.diff(ranks)) + 1).tolist(), len(ranks)] if len(ranks) else [0]
+    return ((int(ranks[start]), places[start:end]) for start, end in zip(bounds, bounds[1:]))
 
 
 class Encoder:
@@ -135,8 +198,8 @@ class Encoder:
     def learn(self, chunks: set[str]) -> None:
         """Encode chunks of text that are not remembered yet."""
         known = self.known
-        parts = {chunk: [chunk] if chunk.removeprefix(" ").isalpha() else self.words(chunk) for chunk in chunks}
-        words = list({w for own in parts.values() for w in own}.difference(known))
+        parts = {chunk: self.words(chunk) for chunk in chunks if not chunk.removeprefix(" ").isalpha()}
+        words = list(chunks.difference(parts).union(*parts.values()).difference(known))
         known.update(zip(words, self.replay.encode([w.encode() for w in words])))
         for chunk, own in parts.items():
             if chunk not in known:

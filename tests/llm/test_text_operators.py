@@ -73,6 +73,18 @@ def test_bpe_matches_the_library_and_decodes_to_the_text(spark, folder):
         assert row.decoded_sha256 == hashlib.sha256(TEXTS[row.doc_id].encode()).hexdigest()
 
 
+def test_words_in_which_a_merge_makes_way_for_an_earlier_one_match_the_library():
+    """Made-up words of few letters and of frequent tokens, with long runs."""
+    encoder, draw = bpe.encoder(bpe.tokenizer_file(bpe.RANK_FILE)), random.Random(5).choices
+    ranks = encoder.replay.ranks
+    library = tiktoken.Encoding("own", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+    frequent = [token.decode() for token in list(ranks)[:4000] if token.isalpha() and token.isascii()]
+    words = ["".join(draw(letters, k=length)) for letters in ("ab", "ei", "the", "aeinst", frequent)
+             for length in (2, 5, 9, 40) for _ in range(500)] + ["a" * 9999, "ab" * 5000]
+    for word, ids in zip(words, encoder.encode(words)):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == library.encode_ordinary(word)
+
+
 def test_every_prefix_count_is_that_of_the_library():
     path = bpe.tokenizer_file(token_counts.MODEL_FILE)
     library, counter = sentencepiece.SentencePieceProcessor(model_file=path), token_counts.counter(path)
