@@ -1,17 +1,19 @@
 """Refreshes and exports write every output, replace the previous version and repeat themselves exactly."""
 
+import datetime as dt
 import os
 import shutil
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.plans import cleaning, exports, master, reports, segmentation
+from marketlens.plans import cleaning, exports, master, prepared, reports, segmentation
 from marketlens.session import lasting_dir
 from marketlens.sources import read_back_csv, read_jdbc_query, read_table
-from marketlens.sources.schemas import SOURCE_TABLES
+from marketlens.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from marketlens.sources.sinks import stage_jdbc_table, swapped_in, write_csv_table, write_jdbc_table
 from marketlens.sources.versions import current_version, new_version, publish
 from marketlens.streaming import refresh_on_arrival
@@ -160,3 +162,27 @@ def test_the_wide_table_is_written_once_for_each_state_of_its_files(spark, data_
     assert master.build_master(spark, folder).inputFiles() == first.inputFiles()
     shutil.copyfile(data_root / "odd" / "sellers.parquet", f"{folder}/sellers.parquet")
     assert set(master.build_master(spark, folder).inputFiles()).isdisjoint(first.inputFiles())
+
+
+def test_reports_keep_only_the_columns_they_read(spark, tmp_path):
+    """One made-up order of two lines, with a review that no report reads."""
+    day = dt.datetime(2018, 1, 1)
+    rows = {
+        "shop_orders": [("o", "c", "delivered", day, day, day, day, day)],
+        "order_lines": [("o", 1, "p", "s", day, Decimal(10), Decimal(1)), ("o", 2, "p", "s", day, Decimal(10), Decimal(1))],
+        "order_payments": [("o", 1, "voucher", 1, Decimal(22))],
+        "buyers": [("c", "person", "01000", "city", "SP")],
+        "products": [("p", "brinquedos", *[1.0] * (len(SOURCE_SCHEMAS["products"].fields) - 2))],
+        "category_names": [("brinquedos", "toys")],
+        "sellers": [("s", "01000", "city", "SP")],
+        "order_reviews": [("r", "o", 5, "title", "a long text", day, day)],
+    }
+    folder = str(tmp_path)
+    for name, table in rows.items():
+        spark.createDataFrame(table, SOURCE_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    assert [tuple(row) for row in reports.top_state_and_category(spark, folder).collect()] == [("SP", Decimal(20), "toys", Decimal(20))]
+    kept = prepared.report_master(spark, folder)
+    assert "review_comment_message" not in spark.read.parquet(*kept.inputFiles()).columns
+    whole = master.build_master(spark, folder)
+    assert _rows(kept) == _rows(whole.select(kept.columns)) and kept.count() == 2
+    assert prepared.report_master(spark, folder).inputFiles() == whole.inputFiles()  # once there, the wide table serves reports too
