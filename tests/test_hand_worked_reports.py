@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+from itertools import product
 
 from marketlens.operators import ml
 from marketlens.plans import reports
@@ -67,3 +68,28 @@ def test_forests_are_bounded_by_their_settings():
         forest = ml.forest_estimator(spec)
         assert (forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (spec.max_depth, spec.min_instances)
         assert forest.getMaxDepth() <= 12
+
+
+def test_the_cube_counts_each_order_and_person_once_per_cell(spark, capsys):
+    rows = [("o1", "a", 1, "SP", "toys", "10.00", 2), ("o1", "a", 1, "SP", "toys", "10.00", 2), ("o1", "a", 1, "SP", "books", "5.00", None),
+            ("o2", "a", 2, "SP", "toys", "7.00", 4), ("o3", "b", 2, "RJ", None, "1.00", 5), ("o4", None, 2, None, "toys", None, None), ("o1", "b", 2, "RJ", "toys", "2.00", 1)]
+    table = spark.createDataFrame(
+        [(o, p, dt.datetime(2018, m, 5), s, c, None if v is None else Decimal(v), d) for o, p, m, s, c, v, d in rows],
+        "order_id string, customer_unique_id string, order_purchase_timestamp timestamp_ntz, customer_state string, "
+        "product_category_name_english string, price decimal(12,2), delivery_time bigint")
+    expected = {}
+    for opened in product((True, False), repeat=3):
+        for order, person, month, *filters, price, days in rows:
+            values = (f"2018-{month:02}", *filters)
+            if all(is_open or value is not None for is_open, value in zip(opened, values)):
+                cell = tuple(None if is_open else value for is_open, value in zip(opened, values))
+                expected.setdefault(cell, []).append((order, person, price, days))
+    cube = reports.cube_of(table)
+    found = {tuple(row)[:3]: tuple(row)[3:] for row in cube.collect()}
+    assert cube.count() == len(found) == len(expected)
+    for cell, own in expected.items():
+        prices, days = [Decimal(r[2]) for r in own if r[2] is not None], [r[3] for r in own if r[3] is not None]
+        assert found[cell] == (sum(prices) if prices else None, len({r[0] for r in own}), len({r[1] for r in own} - {None}),
+                               sum(days) / len(days) if days else None)
+    cube.explain()
+    assert "Expand" not in capsys.readouterr().out  # rows are not copied for every cell and count
