@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import aggregates as agg
 from ..operators import joins, rfm
 from ..operators.stats import histogram
-from ..session import shared_dir
+from ..session import new_run_dir, shared_dir
 from . import prepared
 
 
@@ -70,8 +70,12 @@ def segment_migration(spark: SparkSession, folder: str, days: int = 90) -> DataF
 
     The earlier segments come from the purchases up to then, scored among the
     persons of that time; who had not bought by then was ``New``.
+    Purchases are joined and written once, for the cutoff, both scores and the later sales.
     """
-    rows = prepared.customer_order_lines(prepared.load(spark, folder, "shop_orders", "order_lines", "buyers"))
+    joined = prepared.customer_order_lines(prepared.load(spark, folder, "shop_orders", "order_lines", "buyers"))
+    purchases = new_run_dir(spark, "purchases")
+    joined.select("customer_unique_id", "order_id", "order_purchase_timestamp", "price").write.parquet(purchases)
+    rows = spark.read.parquet(purchases)
     bought = F.col("order_purchase_timestamp")
     cutoff = rows.agg((F.max(bought) - F.make_dt_interval(F.lit(days))).alias("cutoff"))
     dated = rows.join(cutoff, F.lit(True))
