@@ -18,8 +18,8 @@ Their regions are spread instead: Spark finds the smallest id of each distinct
 region and then of each distinct passage, and joins these back to the regions.
 
 Anchors and regions are dealt out by hash in a few parts for each of Spark's
-shuffle partitions, and travel as compressed Arrow tables, which takes a
-fraction of the space that rows would.
+shuffle partitions, and travel as compressed columns, which takes a fraction of
+the space that rows would.
 
 Matches never run across documents.  A null text counts as empty; passages are
 judged by ids, so rows without an id are left whole and rows that share an id
@@ -42,6 +42,8 @@ from marketlens.session import new_run_dir
 PASSAGE, ANCHOR = 50, 20
 MARGIN = PASSAGE - ANCHOR
 FACTOR = 0x9E3779B97F4A7C15
+#: Bits of an anchor's number.  Strings that share one are only looked at together, which costs time and changes nothing.
+ANCHOR_BITS = 40
 SCAN_REGIONS, BLOCK_SUFFIXES = 10_000, 20_000
 PARTS_PER_PARTITION = 4
 #: Anchors with more regions are crowded; they are looked for in one of so many documents.
@@ -74,7 +76,9 @@ def regions(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pieces = -(-sizes // (MARGIN + 1))  # repetitive texts: long regions are cut
     nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     starts = np.repeat(starts, pieces) + nth * (MARGIN + 1)
-    return lowest[starts], starts, np.minimum(MARGIN + 1, np.repeat(sizes, pieces) - nth * (MARGIN + 1))
+    # the lowest hashes crowd near zero; multiplied, they spread evenly over the parts
+    anchors = lowest[starts] * np.uint64(FACTOR) >> np.uint64(64 - ANCHOR_BITS)
+    return anchors, starts, np.minimum(MARGIN + 1, np.repeat(sizes, pieces) - nth * (MARGIN + 1))
 
 
 def slide(values: np.ndarray, width: int, best) -> np.ndarray:
@@ -87,23 +91,42 @@ def slide(values: np.ndarray, width: int, best) -> np.ndarray:
     return values
 
 
-def packed(table: pa.Table) -> bytes:
-    """A table as compressed bytes."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-        stream.write_table(table)
-    return sink.getvalue().to_pybytes()
+def packed_numbers(*columns: np.ndarray) -> bytes:
+    """Equally long columns of 64-bit numbers as compressed bytes.
+
+    All first bytes stand together, then all second ones and so on: most of
+    them are alike, so this takes about half the space of whole numbers.
+    """
+    places = np.concatenate([np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8).T for column in columns])
+    return len(columns[0]).to_bytes(8, "little") + pa.compress(places.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked_numbers(data: bytes, columns: int) -> np.ndarray:
+    """The columns given to :func:`packed_numbers`, as rows of an array of long."""
+    count = int.from_bytes(data[:8], "little")
+    places = np.frombuffer(pa.decompress(data[8:], 8 * columns * count, "zstd"), dtype=np.uint8).reshape(columns, 8, count)
+    return np.ascontiguousarray(places.transpose(0, 2, 1)).view(np.int64).reshape(columns, count)
+
+
+def packed_regions(anchors: np.ndarray, docs: np.ndarray, starts: np.ndarray, texts: list[bytes]) -> bytes:
+    """Regions in order of anchor as compressed bytes."""
+    sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+    numbers = packed_numbers(np.diff(anchors, prepend=np.uint64(0)), docs, starts, sizes)
+    return len(numbers).to_bytes(8, "little") + numbers + pa.compress(b"".join(texts), "zstd", asbytes=True)
 
 
-def unpacked(tables: pa.ChunkedArray) -> Iterator[pa.Table]:
-    for table in tables:
-        with pa.ipc.open_stream(table.as_buffer()) as stream:
-            yield stream.read_all()
+def unpacked_regions(data: bytes) -> pa.Table:
+    """The regions given to :func:`packed_regions`."""
+    split = 8 + int.from_bytes(data[:8], "little")
+    steps, docs, starts, sizes = unpacked_numbers(data[8:split], 4)
+    ends = pa.py_buffer(np.cumsum(np.r_[0, sizes]).astype(np.int32))
+    texts = pa.Array.from_buffers(pa.binary(), len(sizes), [None, ends, pa.decompress(data[split:], int(sizes.sum()), "zstd")])
+    return pa.table({"anchor": np.cumsum(steps), "doc_id": docs, "start": starts, "bytes": texts})
 
 
 def deal(anchors: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
     """The part that each run of sorted anchors belongs to."""
-    owner = ((anchors >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    owner = (anchors * np.uint64(parts) >> np.uint64(ANCHOR_BITS)).astype(np.int64)
     bounds = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1], True][:len(owner) + 1]) if len(owner) else []
     for first, last in zip(bounds[:-1], bounds[1:]):
         yield int(owner[first]), slice(first, last)
@@ -121,21 +144,21 @@ def name_anchors(batches: Iterator[pa.RecordBatch], parts: int, crowded: np.ndar
         docs = np.repeat(np.asarray(batch[0], dtype=np.int64), [len(f) for f in found])
         order = np.argsort(anchors, kind="stable")
         anchors, docs = anchors[order], docs[order]
-        yield dealt([(part, packed(pa.table({"step": np.diff(anchors[own], prepend=np.uint64(0)), "doc_id": docs[own]})))
+        yield dealt([(part, packed_numbers(np.diff(anchors[own], prepend=np.uint64(0)), docs[own]))
                      for part, own in deal(anchors, parts)])
 
 
 def shared_anchors(tables: pa.Table) -> pa.Table:
     """The documents of one part that have anchors in common with others, with those anchors."""
-    named = [(np.cumsum(t["step"].to_numpy(), dtype=np.uint64), t["doc_id"].to_numpy()) for t in unpacked(tables["packed"])]
-    anchors, docs = (np.concatenate(column) for column in zip(*named))
+    named = [unpacked_numbers(data.as_py(), 2) for data in tables["packed"]]
+    anchors, docs = np.concatenate([np.cumsum(steps) for steps, _ in named]), np.concatenate([own for _, own in named])
     order = np.argsort(anchors, kind="stable")
     anchors, docs = anchors[order], docs[order]
     same = np.r_[False, anchors[1:] == anchors[:-1], False]
     common = same[1:] | same[:-1]
     anchors, docs = anchors[common], docs[common]
     order = np.argsort(docs, kind="stable")
-    return pa.table({"doc_id": docs[order], "anchor": anchors[order].view(np.int64)})
+    return pa.table({"doc_id": docs[order], "anchor": anchors[order]})
 
 
 def give_regions(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
@@ -155,9 +178,9 @@ def give_regions(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.R
             continue
         anchors = np.concatenate(columns[0])
         order = np.argsort(anchors, kind="stable")
-        table = pa.table({"anchor": anchors, "doc_id": np.concatenate(columns[1]), "start": np.concatenate(columns[2]),
-                          "bytes": pa.array(columns[3], pa.binary())}).take(order)
-        yield dealt([(part, packed(table.slice(own.start, own.stop - own.start))) for part, own in deal(anchors[order], parts)])
+        anchors, docs, starts = anchors[order], np.concatenate(columns[1])[order], np.concatenate(columns[2])[order]
+        texts = [columns[3][at] for at in order.tolist()]
+        yield dealt([(part, packed_regions(anchors[own], docs[own], starts[own], texts[own])) for part, own in deal(anchors, parts)])
 
 
 def repeated_suffixes(flat: np.ndarray, places: np.ndarray, groups: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -288,7 +311,7 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
 
 def scan_regions(tables: pa.Table) -> pa.Table:
     """Spans of documents that repeat what a smaller id has, found in the regions of one part."""
-    table = pa.concat_tables(unpacked(tables["packed"])).sort_by([(name, "ascending") for name in ("anchor", "bytes", "doc_id")])
+    table = pa.concat_tables(unpacked_regions(data.as_py()) for data in tables["packed"]).sort_by([(name, "ascending") for name in ("anchor", "bytes", "doc_id")])
     scan, found = RegionScan(), []
     for batch in table.to_batches(max_chunksize=20_000):
         for row in zip(*(batch[name].to_pylist() for name in ("anchor", "bytes", "doc_id", "start"))):

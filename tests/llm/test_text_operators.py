@@ -190,6 +190,24 @@ def test_repeated_passages_match_a_scan_of_all_windows(spark, folder, monkeypatc
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_anchors_travel_small_and_spread_evenly():
+    """Less than a third of the 16 bytes that an anchor and its document have, about as many anchors for each part, and nothing lost."""
+    draw = np.random.default_rng(7)
+    found = [repeats.regions(draw.integers(97, 123, 5000, dtype=np.uint8).tobytes()) for _ in range(200)]
+    anchors = np.concatenate([anchors for anchors, _, _ in found])
+    docs = np.repeat(np.arange(200), [len(anchors) for anchors, _, _ in found])
+    order = np.argsort(anchors, kind="stable")
+    anchors, docs = anchors[order], docs[order]
+    sizes = {part: own.stop - own.start for part, own in repeats.deal(anchors, 8)}
+    assert set(sizes) == set(range(8)) and max(sizes.values()) < 1.2 * len(anchors) / 8
+    packed = repeats.packed_numbers(np.diff(anchors, prepend=np.uint64(0)), docs)
+    steps, owners = repeats.unpacked_numbers(packed, 2)
+    assert len(packed) < 5 * len(anchors) and (np.cumsum(steps) == anchors).all() and (owners == docs).all()
+    texts = [b"x" * (int(at) % 90) for at in order]
+    regions = repeats.unpacked_regions(repeats.packed_regions(anchors, docs, order, texts))
+    assert regions.to_pydict() == {"anchor": anchors.tolist(), "doc_id": docs.tolist(), "start": order.tolist(), "bytes": texts}
+
+
 def test_maximal_repeats_list_all_occurrences():
     found = {(length, *sorted(zip(owners.tolist(), offsets.tolist())))
              for length, owners, offsets in repeats.maximal_repeats([b"xabcdefghiy", b"zabcdefghiw", b"abcdefgh"], np.zeros(3, dtype=int), shortest=8)}
