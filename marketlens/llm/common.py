@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import shutil
-import tempfile
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ship_library
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BATCH_BYTES = 4 << 20
 
@@ -23,10 +21,7 @@ def prepare_workers(spark: SparkSession) -> None:
 
     Texts differ a thousandfold in length, so batches are bounded by bytes too.
     """
-    package = Path(__file__).resolve().parents[1]
-    if not any(path.endswith(f"/{package.name}.zip") for path in spark.sparkContext.listFiles):
-        base = str(Path(tempfile.mkdtemp(prefix=f"{package.name}-code-")) / package.name)
-        spark.sparkContext.addPyFile(shutil.make_archive(base, "zip", package.parent, package.name))
+    ship_library(spark)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
 
